@@ -82,7 +82,7 @@ def cidr_bounds(network: Column) -> tuple[Column, Column, Column]:
     """Split CIDR text ``a.b.c.d/n`` into (first address, last address, n)."""
     base = encode_ipv4(F.split(network, "/").getItem(0))
     prefix = F.get(F.split(network, "/"), 1).try_cast("int")
-    size = F.shiftleft(F.lit(1).cast("long"), F.lit(32) - prefix)
+    size = F.pow(F.lit(2), F.lit(32) - prefix).cast("long")
     lo = base - F.pmod(base, size)
     hi = lo + size - 1
     valid = base.isNotNull() & prefix.between(0, 32)

@@ -22,8 +22,14 @@ REPLACEMENT_CHAR = "\ufffd"
 
 
 def strip_whitespace(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; keep interior text."""
-    return F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
+    """Remove leading and trailing Unicode white space; keep interior text.
+
+    Most values have none, so the stripping regex only runs when the first or
+    last character is white space.
+    """
+    ends = F.concat(F.substring(col, 1, 1), F.substring(col, -1, 1))
+    stripped = F.regexp_replace(col, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", "")
+    return F.when(ends.rlike(WHITESPACE_CLASS), stripped).otherwise(col)
 
 
 def collapse_whitespace(col: Column) -> Column:

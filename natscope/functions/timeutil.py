@@ -9,7 +9,7 @@ therefore session independent) and do calendar arithmetic on whole numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natscope.functions.text import WHITESPACE_CLASS, collapse_whitespace
@@ -66,34 +66,44 @@ def wall_to_instant(day: Column, seconds_of_day: Column, tz: str) -> Column:
 
 # A year-less syslog time after white space has been collapsed:
 # month word, day of one or two digits, HH:mm:ss.
-_SYSLOG_TIME = r"^([A-Za-z0-9_]{3}) ([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+_SYSLOG_TIME = r"^[A-Za-z0-9_]{3} [0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def resolve_syslog_time(syslog_ts: Column, landed_at: Column, tz: str) -> Column:
-    """Give a year-less syslog time (``Mon d HH:mm:ss``) its full instant.
+def with_resolved_time(df: DataFrame, text_col: str, landed_col: str, out_col: str,
+                       tz: str = "UTC") -> DataFrame:
+    """Add ``out_col``: the full instant of the year-less syslog time in ``text_col``.
 
-    The year is the landing year in ``tz``, minus one for a December line that
-    landed in January. The result is NULL for an unknown month, an impossible
-    date (Feb 29 in a common year, day 31 of a 30-day month), an hour above 23,
-    or a minute or second above 59.
+    The text must read ``Mon d HH:mm:ss`` once white space runs are collapsed
+    (English month abbreviation in any case). The year is the landing year in
+    ``tz``, minus one for a December line that landed in January. The result
+    is NULL for an unknown month, an impossible date (Feb 29 in a common year,
+    day 31 of a 30-day month), an hour above 23, or a minute or second above 59.
+
+    Built in stages, so the one regex test and the one split each run once per
+    row instead of once per field.
     """
-    text = collapse_whitespace(syslog_ts)
-    fields = [F.regexp_extract(text, _SYSLOG_TIME, i) for i in range(1, 6)]
+    text, parts = f"_{out_col}_text", f"_{out_col}_parts"
+    collapsed = df.withColumn(text, collapse_whitespace(F.col(text_col)))
+    shaped = collapsed.withColumn(
+        parts, F.when(F.col(text).rlike(_SYSLOG_TIME), F.split(F.col(text), "[ :]"))
+    )
     months = F.create_map(
         *[x for i, m in enumerate(MONTH_ABBREVIATIONS) for x in (F.lit(m), F.lit(i + 1))]
     )
-    month = F.try_element_at(months, F.lower(fields[0]))
-    landed_day = local_date(landed_at, tz)
-    year = F.year(landed_day) - F.when(
-        (month == 12) & (F.month(landed_day) == 1), 1
-    ).otherwise(0)
+    month = F.try_element_at(months, F.lower(F.get(F.col(parts), 0)))
+    landed_day = local_date(F.col(landed_col), tz)
+    year = F.year(landed_day) - F.when((month == 12) & (F.month(landed_day) == 1), 1).otherwise(0)
     day = F.try_to_date(
-        F.concat_ws("-", year.cast("string"), month.cast("string"), fields[1]), "yyyy-M-d"
+        F.concat_ws("-", year.cast("string"), month.cast("string"), F.get(F.col(parts), 1)), "yyyy-M-d"
+    )
+    dayc = f"_{out_col}_day"
+    dated = shaped.withColumn(dayc, day)
+    hh, mm, ss = (F.get(F.col(parts), i).try_cast("int") for i in (2, 3, 4))
+    ok = F.col(dayc).isNotNull() & (hh <= 23) & (mm <= 59) & (ss <= 59)
+    resolved = dated.withColumn(
+        out_col, F.when(ok, wall_to_instant(F.col(dayc), hh * 3600 + mm * 60 + ss, tz))
     )
-    hh, mm, ss = (f.try_cast("int") for f in fields[2:])
-    secs = hh * 3600 + mm * 60 + ss
-    ok = text.rlike(_SYSLOG_TIME) & day.isNotNull() & (hh <= 23) & (mm <= 59) & (ss <= 59)
-    return F.when(ok, wall_to_instant(day, secs, tz))
+    return resolved.drop(text, parts, dayc)
 
 
 __all__ = [
@@ -103,5 +113,5 @@ __all__ = [
     "hour_start",
     "local_text",
     "wall_to_instant",
-    "resolve_syslog_time",
+    "with_resolved_time",
 ]

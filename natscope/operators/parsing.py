@@ -31,7 +31,7 @@ from natscope.functions.text import (
     drop_invalid_utf8,
     strip_whitespace,
 )
-from natscope.functions.timeutil import local_date, resolve_syslog_time
+from natscope.functions.timeutil import local_date, with_resolved_time
 from natscope.schemas import FLOW_COLUMNS, PARSED_COLUMNS
 
 # Substrings that mark DNS chatter to the operator's resolvers; such lines are
@@ -65,9 +65,24 @@ def raw_log_scan(raw: DataFrame) -> DataFrame:
 
     Interior text (tabs, double spaces, non-ASCII letters) is left as it is.
     """
+    raw = spread_for_parsing(raw)
     value = strip_whitespace(drop_invalid_utf8(F.col("value")))
     others = [c for c in raw.columns if c != "value"]
-    return raw.select(value.alias("value"), *others).where(F.col("value") != "")
+    return fence(raw, [value.alias("value"), *[F.col(c) for c in others]]).where(F.col("value") != "")
+
+
+def spread_for_parsing(raw: DataFrame) -> DataFrame:
+    """Spread a line table over every core before the CPU-heavy parse.
+
+    Parsing costs tens of microseconds per line, so a landing folder with
+    fewer input splits than cores would leave cores idle; such an input is
+    redistributed round-robin. Inputs that already have enough splits (any
+    large landing folder) are left alone and never shuffled.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        return raw.repartition(cores)
+    return raw
 
 
 def noise_filter(lines: DataFrame, noise: Iterable[str] = DEFAULT_NOISE) -> DataFrame:
@@ -82,20 +97,23 @@ def _rewrite(value: Column, pattern: str, groups: int) -> Column:
     return F.regexp_replace(value, r"^[\s\S]*?" + pattern + r"[\s\S]*", template)
 
 
+def fence(df: DataFrame, columns: list) -> DataFrame:
+    """Evaluate ``columns`` once per row behind a one-row generator.
+
+    A filter on a column computed by a projection is pushed below it with the
+    column's expression substituted, so a filter on a parsed field would run
+    the line regex a second time. A filter on the output of a generator stays
+    above it; ``inline(array(struct(...)))`` emits exactly one row per input
+    row and keeps the whole pipeline in generated code.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def _hit(rewritten: str, value: Column) -> Column:
     r = F.col(rewritten)
     return F.coalesce(r.startswith(_SEP) & (r != value), F.lit(False))
 
 
-def _field(rewritten: str, value: Column, pattern: str, groups: int, i: int) -> Column:
-    parts = F.split(F.col(rewritten), _SEP)
-    # A captured text holding the separator itself would shift the parts; such a
-    # line falls back to extracting that group on its own.
-    return F.when(F.size(parts) == groups + 1, F.get(parts, i)).otherwise(
-        F.regexp_extract(value, pattern, i)
-    )
-
-
 def parse_fields(lines: DataFrame, skip: Column | None = None) -> DataFrame:
     """Add the ten text fields of the flow grammar, plus ``has_nat`` and ``matched``.
 
@@ -117,17 +135,28 @@ def parse_fields(lines: DataFrame, skip: Column | None = None) -> DataFrame:
         ),
     )
     df = df.withColumn("matched", F.col("has_nat") | _hit("_plain", v))
+    # One split of the rewritten line; its parts are the captured fields.
+    df = df.withColumn(
+        "_parts",
+        F.when(F.col("has_nat"), F.split(F.col("_nat"), _SEP))
+        .when(F.col("matched"), F.split(F.col("_plain"), _SEP)),
+    )
+    groups = F.when(F.col("has_nat"), F.lit(10)).otherwise(F.lit(8))
+    # A captured text holding the separator itself would shift the parts; such
+    # a (pathological) line falls back to extracting each group on its own.
+    clean_split = F.size(F.col("_parts")) == groups + 1
     cols = []
     for i, name in enumerate(PARSED_COLUMNS, start=1):
-        nat_val = _field("_nat", v, NAT_FLOW_PATTERN, 10, i)
+        fallback = F.when(F.col("has_nat"), F.regexp_extract(v, NAT_FLOW_PATTERN, i))
         if i <= 8:
-            plain_val = _field("_plain", v, PLAIN_FLOW_PATTERN, 8, i)
-            expr = F.when(F.col("has_nat"), nat_val).when(F.col("matched"), plain_val)
+            fallback = fallback.when(F.col("matched"), F.regexp_extract(v, PLAIN_FLOW_PATTERN, i))
+            present = F.col("matched")
         else:
-            expr = F.when(F.col("has_nat"), nat_val)
+            present = F.col("has_nat")
+        expr = F.when(present, F.when(clean_split, F.get(F.col("_parts"), i)).otherwise(fallback))
         cols.append(expr.alias(name))
-    keep = [c for c in lines.columns if c not in PARSED_COLUMNS]
-    return df.select(*keep, *cols, "has_nat", "matched")
+    keep = [F.col(c) for c in lines.columns if c not in PARSED_COLUMNS]
+    return fence(df, [*keep, *cols, F.col("has_nat"), F.col("matched")])
 
 
 def contains_any_all(col: Column, needles: Iterable[str]) -> Column:
@@ -161,51 +190,51 @@ def with_flow_columns(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     otherwise: bad time, blank name, bad address or bad port. State is not
     captured by the grammar and is stored as ``unknown``. An invalid NAT
     address becomes NULL without rejecting the row; an absent NAT port is 0.
+    Ports are not range-checked beyond fitting an INT.
     """
-    ts = resolve_syslog_time(F.col("syslog_ts"), F.col("landed_at"), tz)
-    names = {c: strip_whitespace(F.col(c)) for c in ("interface_in", "interface_out", "protocol")}
-    src = encode_ipv4(F.col("src_ip_priv"))
-    dst = encode_ipv4(F.col("dst_ip"))
-    ports = {c: F.col(c).try_cast("int") for c in ("src_port_priv", "dst_port", "nat_port_pub")}
-    blank = F.lit(False)
-    for n in names.values():
-        blank = blank | (n == "")
+    timed = with_resolved_time(parsed, "syslog_ts", "landed_at", "ts", tz)
+    extra = [c for c in parsed.columns if c not in PARSED_COLUMNS]
+    typed = timed.select(
+        *extra,
+        "syslog_ts",
+        "ts",
+        strip_whitespace(F.col("interface_in")).alias("interface_in"),
+        strip_whitespace(F.col("interface_out")).alias("interface_out"),
+        F.lit("unknown").alias("state"),
+        strip_whitespace(F.col("protocol")).alias("protocol"),
+        encode_ipv4(F.col("src_ip_priv")).alias("src_ip_priv"),
+        F.col("src_port_priv").try_cast("int").alias("src_port_priv"),
+        encode_ipv4(F.col("dst_ip")).alias("dst_ip"),
+        F.col("dst_port").try_cast("int").alias("dst_port"),
+        encode_ipv4(F.col("nat_ip_pub")).alias("nat_ip_pub"),
+        F.col("nat_port_pub").try_cast("int").alias("_nat_port"),
+        F.col("nat_port_pub").isNotNull().alias("_nat_port_given"),
+    )
+    blank = (F.col("interface_in") == "") | (F.col("interface_out") == "") | (F.col("protocol") == "")
     bad_port = (
-        ports["src_port_priv"].isNull()
-        | ports["dst_port"].isNull()
-        | (F.col("nat_port_pub").isNotNull() & ports["nat_port_pub"].isNull())
+        F.col("src_port_priv").isNull()
+        | F.col("dst_port").isNull()
+        | (F.col("_nat_port_given") & F.col("_nat_port").isNull())
     )
     reason = (
-        F.when(ts.isNull(), "bad time")
+        F.when(F.col("ts").isNull(), "bad time")
         .when(blank, "blank name")
-        .when(src.isNull() | dst.isNull(), "bad address")
+        .when(F.col("src_ip_priv").isNull() | F.col("dst_ip").isNull(), "bad address")
         .when(bad_port, "bad port")
     )
-    df = parsed.withColumn("ts", ts)
-    return df.select(
-        *[c for c in parsed.columns if c not in PARSED_COLUMNS],
-        "syslog_ts",
-        F.col("ts"),
-        names["interface_in"].alias("interface_in"),
-        names["interface_out"].alias("interface_out"),
-        F.lit("unknown").alias("state"),
-        names["protocol"].alias("protocol"),
-        src.alias("src_ip_priv"),
-        ports["src_port_priv"].alias("src_port_priv"),
-        dst.alias("dst_ip"),
-        ports["dst_port"].alias("dst_port"),
-        encode_ipv4(F.col("nat_ip_pub")).alias("nat_ip_pub"),
-        F.coalesce(ports["nat_port_pub"], F.lit(0)).alias("nat_port_pub"),
+    return fence(typed, [
+        *[F.col(c) for c in extra],
+        F.col("syslog_ts"),
+        *[F.col(c) for c in FLOW_COLUMNS[:10]],
+        F.coalesce(F.col("_nat_port"), F.lit(0)).alias("nat_port_pub"),
         local_date(F.col("ts"), tz).alias("log_date"),
         reason.alias("reason"),
-    )
+    ])
 
 
 def resolve_timestamps(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
     """value, syslog_ts and the resolved instant ``ts`` of each parsed row."""
-    return parsed.select(
-        "value", "syslog_ts", resolve_syslog_time(F.col("syslog_ts"), F.col("landed_at"), tz).alias("ts")
-    )
+    return with_resolved_time(parsed, "syslog_ts", "landed_at", "ts", tz).select("value", "syslog_ts", "ts")
 
 
 def normalize_flows(parsed: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -232,10 +261,10 @@ def classify(lines: DataFrame, noise: Iterable[str] = DEFAULT_NOISE, tz: str = "
         .otherwise(OUTCOME_INSERTED)
     )
     reason = F.when(F.col("_noise"), None).when(~F.col("matched"), "no match").otherwise(F.col("reason"))
-    line_cols = [c for c in lines.columns]
-    return typed.select(
-        *line_cols, outcome.alias("outcome"), reason.alias("reason"), *FLOW_COLUMNS
-    )
+    return fence(typed, [
+        *[F.col(c) for c in lines.columns], outcome.alias("outcome"), reason.alias("reason"),
+        *[F.col(c) for c in FLOW_COLUMNS],
+    ])
 
 
 def classify_lines(lines: DataFrame, noise: Iterable[str] = DEFAULT_NOISE, tz: str = "UTC") -> DataFrame:
