@@ -79,6 +79,8 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
     redistributed round-robin. Inputs that already have enough splits (any
     large landing folder) are left alone and never shuffled.
     """
+    if raw.isStreaming:
+        return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
     if raw.rdd.getNumPartitions() < cores:
         return raw.repartition(cores)

@@ -129,21 +129,23 @@ class FlowStore:
         if not days:
             return
         staged = stable_copy(rows.select(*FLOW_COLUMNS))
-        staged.createOrReplaceTempView("_natscope_staged")
+        view = f"natscope_staged_{uuid.uuid4().hex[:12]}"
+        staged.createOrReplaceTempView(view)
         table = self._catalog_table()
         try:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
             for d in days:
                 self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION (log_date = DATE'{d.isoformat()}') "
+                    f"INSERT OVERWRITE TABLE {table} "
+                    f"PARTITION (log_date = DATE'{d.isoformat()}', {BATCH_COLUMN}) "
                     f"SELECT {', '.join(FLOW_COLUMNS[:-1])}, '{tag}' AS {BATCH_COLUMN} "
-                    f"FROM _natscope_staged WHERE log_date = DATE'{d.isoformat()}' "
+                    f"FROM {view} WHERE log_date = DATE'{d.isoformat()}' "
                     f"ORDER BY {', '.join(LOOKUP_ORDER)}"
                 )
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.dropTempView("_natscope_staged")
+            self.spark.catalog.dropTempView(view)
 
     def compact_day(self, d) -> None:
         """Rewrite day ``d`` as one batch of large, lookup-sorted files; rows unchanged."""
