@@ -97,3 +97,23 @@ def nat_binding_intervals(flows: DataFrame) -> DataFrame:
         "last_seen",
         "flows",
     )
+
+
+def nat_port_usage(flows: DataFrame) -> DataFrame:
+    """Per day and public NAT address: flows and distinct public ports used.
+
+    Ports are counted in two aggregation levels -- first one row per
+    (day, address, port), then a count per (day, address) -- so the distinct
+    ports of a hot address are spread over the shuffle instead of being
+    gathered into one task's hash set. Port 0 and NULL (untranslated) do not
+    count as ports.
+    """
+    translated = flows.where(F.col("nat_ip_pub").isNotNull())
+    per_port = translated.groupBy("log_date", "nat_ip_pub", "nat_port_pub").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    used = F.col("nat_port_pub").isNotNull() & (F.col("nat_port_pub") != 0)
+    return per_port.groupBy("log_date", "nat_ip_pub").agg(
+        F.sum("n").cast("long").alias("flows"),
+        F.count_if(used).alias("ports"),
+    ).select("log_date", decode_ipv4(F.col("nat_ip_pub")).alias("ip"), "flows", "ports")

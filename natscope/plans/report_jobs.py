@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from natscope.functions.timeutil import local_date
 from natscope.operators import analytics, enrich, reports
 from natscope.plans.defaults import (
     AS_OF,
@@ -75,6 +72,10 @@ def nat_binding_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.nat_binding_intervals(Tables(spark, tables_dir).flow_records)
 
 
+def nat_port_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.nat_port_usage(Tables(spark, tables_dir).flow_records)
+
+
 # ------------------------------------------------------------ summaries
 
 def available_dates(flows: DataFrame, limit: int | None = None) -> DataFrame:
@@ -177,9 +178,3 @@ def dashboard_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, tz: st
         )
     )
 
-
-def union_all(frames):
-    return reduce(DataFrame.unionByName, frames)
-
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["local_date"]
