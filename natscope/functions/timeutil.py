@@ -44,14 +44,22 @@ def hour_start(ts: Column, tz: str) -> Column:
     return F.to_utc_timestamp(F.timestamp_micros(floored), tz)
 
 
-def local_text(ts: Column, tz: str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format the wall clock of ``ts`` in ``tz``.
+def local_text(ts: Column, tz: str, date_pattern: str = "yyyy-MM-dd") -> Column:
+    """``<date> HH:mm:ss`` of the wall clock of ``ts`` in ``tz``.
 
-    The timestamp is shifted into ``tz`` and rendered as a time-zone-free value,
-    so the session zone plays no part.
+    The date part is a DateType formatted with ``date_pattern`` and the clock
+    is built from whole numbers, so neither depends on the session zone.
     """
-    wall_ntz = F.timestamp_micros(_wall_micros(ts, tz)).cast("timestamp_ntz")
-    return F.date_format(wall_ntz, pattern)
+    wall = _wall_micros(ts, tz)
+    day = F.date_from_unix_date(F.floor(wall / MICROS_PER_DAY).cast("int"))
+    second_of_day = F.floor(F.pmod(wall, F.lit(MICROS_PER_DAY)) / 1_000_000).cast("int")
+    clock = F.format_string(
+        "%02d:%02d:%02d",
+        F.floor(second_of_day / 3600).cast("int"),
+        F.pmod(F.floor(second_of_day / 60), F.lit(60)).cast("int"),
+        F.pmod(second_of_day, F.lit(60)),
+    )
+    return F.when(ts.isNotNull(), F.concat(F.date_format(day, date_pattern), F.lit(" "), clock))
 
 
 def wall_to_instant(day: Column, seconds_of_day: Column, tz: str) -> Column:

@@ -61,16 +61,27 @@ def approx_top_destinations(flows: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def approx_distinct_subscribers(flows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per day and public NAT address, an estimate of distinct subscribers behind it.
-
-    HyperLogLog++ sketches (``approx_count_distinct``) are built per task and
-    merged, so the hot address costs one fixed-size sketch per task.
+def approx_distinct_subscribers(flows: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per day and public NAT address, how many distinct subscribers shared it.
+
+    By default the count is exact, in two aggregation levels: one row per
+    (day, address, subscriber), then a count per (day, address). The
+    subscribers of a hot address are thereby spread over the shuffle rather
+    than held in one task's set, and the result is within any error bound.
+    With ``rsd`` set, HyperLogLog++ sketches of that relative error are
+    merged instead, trading exactness for fixed memory per group.
     """
     with_nat = flows.where(F.col("nat_ip_pub").isNotNull())
-    return with_nat.groupBy("log_date", "nat_ip_pub").agg(
-        F.approx_count_distinct("src_ip_priv", rsd).cast("double").alias("est_subscribers")
-    ).select("log_date", decode_ipv4(F.col("nat_ip_pub")).alias("ip"), "est_subscribers")
+    if rsd is not None:
+        counted = with_nat.groupBy("log_date", "nat_ip_pub").agg(
+            F.approx_count_distinct("src_ip_priv", rsd).cast("double").alias("est_subscribers")
+        )
+    else:
+        pairs = with_nat.select("log_date", "nat_ip_pub", "src_ip_priv").distinct()
+        counted = pairs.groupBy("log_date", "nat_ip_pub").agg(
+            F.count("src_ip_priv").cast("double").alias("est_subscribers")
+        )
+    return counted.select("log_date", decode_ipv4(F.col("nat_ip_pub")).alias("ip"), "est_subscribers")
 
 
 def nat_binding_intervals(flows: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def render_line(outcome: Column) -> Column:
     Router and network-gear lines carry the sender address as host; only AUTH
     and untagged lines carry the program.
     """
-    when = local_text(F.col("ts"), "UTC", "MMM d HH:mm:ss")
+    when = local_text(F.col("ts"), "UTC", "MMM d")
     host = F.when(outcome.isin(TAG_MIKROTIK, TAG_NETWORK), F.col("sender_ip")).otherwise(F.col("hostname"))
     tag = F.when(outcome != UNTAGGED, F.concat(F.lit("["), outcome, F.lit("] "))).otherwise(F.lit(""))
     program = F.when(outcome.isin(TAG_AUTH, UNTAGGED), F.concat(F.col("program"), F.lit(": "))) \
