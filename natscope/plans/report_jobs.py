@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from natscope.functions.timeutil import local_date
 from natscope.operators import analytics, enrich, reports
+from natscope.operators.search import day_window, instant_literal
 from natscope.plans.defaults import (
     AS_OF,
     RANGE_END,
@@ -92,22 +96,46 @@ def available_dates_job(spark: SparkSession, tables_dir: str, limit: int | None
     return available_dates(Tables(spark, tables_dir).flow_records, limit)
 
 
-def _file_sizes(spark: SparkSession, flows_path: str) -> DataFrame:
+def _file_sizes(spark: SparkSession, flows_path: str, day_lits) -> DataFrame:
     """Stored bytes per day: each file counted once per day it holds rows for."""
-    files = spark.read.parquet(flows_path).select(
+    files = spark.read.parquet(flows_path).where(F.col("log_date").isin(day_lits)).select(
         "log_date", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
     ).distinct()
     return files.groupBy("log_date").agg(F.sum("file_size").alias("bytes"))
 
 
-def daily_summary(spark: SparkSession, flows: DataFrame, flows_path: str, raw: DataFrame,
-                  days, tz: str = TZ) -> DataFrame:
-    """One row per requested day: exists, stored rows, stored MiB and ingest counters."""
+def counters_for_days(raw: DataFrame, days, tz: str = TZ) -> DataFrame:
+    """Exact ingest counters of the given landing days, computed from raw lines.
+
+    Only lines that landed on those days are classified: a ``landed_at`` range
+    (pushed into the scan) selects them before the costly parse. A production
+    dashboard reads the counters the ingest saved instead.
+    """
+    days = sorted(set(days))
+    if not days:
+        return ingest_stats_op(raw.where(F.lit(False)), tz=tz)
+    first, last = day_window(days[0], tz)[0], day_window(days[-1], tz)[1]
+    near = raw.where(F.col("landed_at").between(instant_literal(first),
+                                                instant_literal(last + dt.timedelta(seconds=1))))
+    wanted = near.where(local_date(F.col("landed_at"), tz).isin([F.lit(d) for d in days]))
+    return ingest_stats_op(wanted, tz=tz)
+
+
+def daily_summary(spark: SparkSession, flows: DataFrame, flows_path: str, counters: DataFrame,
+                  days) -> DataFrame:
+    """One row per requested day: exists, stored rows, stored MiB and ingest counters.
+
+    ``counters`` holds per-day ingest counters (``ingest_date`` and the four
+    line counts): the ingest's saved counter totals, or
+    :func:`counters_for_days` over raw lines.
+    """
     wanted = spark.createDataFrame([(d,) for d in days], "day DATE")
-    counts = flows.groupBy("log_date").agg(F.count(F.lit(1)).alias("total_logs"))
-    sizes = _file_sizes(spark, flows_path)
-    stats = ingest_stats_op(raw, tz=tz)
+    day_lits = [F.lit(d) for d in days]
+    counts = flows.where(F.col("log_date").isin(day_lits)).groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("total_logs"))
+    sizes = _file_sizes(spark, flows_path, day_lits)
+    stats = counters
     joined = (
         wanted.join(counts, wanted.day == counts.log_date, "left").drop("log_date")
         .join(sizes, wanted.day == sizes.log_date, "left").drop("log_date")
@@ -128,14 +156,16 @@ def daily_summary(spark: SparkSession, flows: DataFrame, flows_path: str, raw: D
 
 def daily_summary_job(spark: SparkSession, tables_dir: str, days=None, tz: str = TZ) -> DataFrame:
     t = Tables(spark, tables_dir)
+    days = days or summary_days()
     return daily_summary(spark, t.flow_records, table_path(tables_dir, "flow_records"),
-                         t.raw_lines, days or summary_days(), tz)
+                         counters_for_days(t.raw_lines, days, tz), days)
 
 
 def ingest_status(spark: SparkSession, flows: DataFrame, raw: DataFrame, as_of=AS_OF,
-                  tz: str = TZ) -> DataFrame:
+                  tz: str = TZ, counters: DataFrame | None = None) -> DataFrame:
     """One status row: raw backlog, stored days, rows filed on ``as_of`` and
-    whether ingest recorded an accepted line that day."""
+    whether ingest recorded an accepted line that day (from ``counters`` when
+    given, else from the raw lines that landed on ``as_of``)."""
     from natscope.operators.parsing import raw_log_scan
 
     lines = raw_log_scan(raw).agg(
@@ -146,7 +176,7 @@ def ingest_status(spark: SparkSession, flows: DataFrame, raw: DataFrame, as_of=A
         F.count_distinct("log_date").alias("store_days"),
         F.count_if(F.col("log_date") == F.lit(as_of)).alias("today_rows"),
     )
-    stats = ingest_stats_op(raw, tz=tz)
+    stats = counters if counters is not None else counters_for_days(raw, [as_of], tz)
     active = stats.where(
         (F.col("ingest_date") == F.lit(as_of)) & F.col("last_log_seen").isNotNull()
     ).agg((F.count(F.lit(1)) > 0).alias("active"))
@@ -166,9 +196,9 @@ def dashboard_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, tz: st
     t = Tables(spark, tables_dir)
     newest = available_dates(t.flow_records, 7)
     days = [r.log_date for r in newest.select("log_date").collect()]
-    summary = daily_summary(spark, t.flow_records, table_path(tables_dir, "flow_records"),
-                            t.raw_lines, days, tz)
-    status = ingest_status(spark, t.flow_records, t.raw_lines, as_of, tz).select("status")
+    counters = counters_for_days(t.raw_lines, days + [as_of], tz)
+    summary = daily_summary(spark, t.flow_records, table_path(tables_dir, "flow_records"), counters, days)
+    status = ingest_status(spark, t.flow_records, t.raw_lines, as_of, tz, counters).select("status")
     return (
         newest.join(summary, newest.log_date == summary.day)
         .crossJoin(status)
