@@ -126,13 +126,13 @@ def parse_fields(lines: DataFrame, skip: Column | None = None) -> DataFrame:
     v = F.col("value")
     run = F.lit(True) if skip is None else ~skip
     df = lines.withColumn(
-        "_nat", F.when(run & contains_any_all(v, _NAT_LITERALS), _rewrite(v, NAT_FLOW_PATTERN, 10))
+        "_nat", F.when(run & contains_all(v, _NAT_LITERALS), _rewrite(v, NAT_FLOW_PATTERN, 10))
     )
     df = df.withColumn("has_nat", _hit("_nat", v))
     df = df.withColumn(
         "_plain",
         F.when(
-            run & ~F.col("has_nat") & contains_any_all(v, _PLAIN_LITERALS),
+            run & ~F.col("has_nat") & contains_all(v, _PLAIN_LITERALS),
             _rewrite(v, PLAIN_FLOW_PATTERN, 8),
         ),
     )
@@ -161,7 +161,7 @@ def parse_fields(lines: DataFrame, skip: Column | None = None) -> DataFrame:
     return fence(df, [*keep, *cols, F.col("has_nat"), F.col("matched")])
 
 
-def contains_any_all(col: Column, needles: Iterable[str]) -> Column:
+def contains_all(col: Column, needles: Iterable[str]) -> Column:
     """True when the text contains every one of the literal substrings."""
     cond = F.lit(True)
     for n in needles:

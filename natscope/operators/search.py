@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from natscope.functions.ipv4 import decode_ipv4, ipv4_literal
 from natscope.functions.timeutil import local_text
-from natscope.schemas import FLOW_TIE_COLUMNS, RESULT_COLUMNS
+from natscope.schemas import FLOW_TIE_COLUMNS
 
 DEFAULT_LIMIT = 1000
 WEB_FORM_LIMIT = 10000
