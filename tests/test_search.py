@@ -108,3 +108,16 @@ def test_multi_day_search_keeps_repeats(spark):
     got = search.match_flows(flows, start, end).collect()
     expected = flows.where(F.col("ts").between(F.lit(start), F.lit(end))).collect()
     assert rows_of(got) == rows_of(expected)
+
+
+def test_packaged_bulk_search_writes_rejections_and_audit(spark, tmp_path):
+    from natscope.plans import search_jobs
+
+    folder = str(data_root() / "sf0.001")
+    rows = search_jobs.bulk_search(spark, folder, output_root=str(tmp_path / "bulk"))
+    assert rows.count() > 0
+    rejected = spark.read.parquet(str(tmp_path / "bulk" / "rejected")).collect()
+    assert rejected and all(r.reason for r in rejected)
+    audit = spark.read.parquet(str(tmp_path / "bulk" / "audit")).collect()
+    assert audit and {r.action for r in audit} == {"BUSCA_FORENSE"}
+    assert not ({r.request_id for r in rejected} & set())
