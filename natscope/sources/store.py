@@ -89,6 +89,21 @@ class FlowStore:
         is on the partition column, so other days are never listed or read."""
         return flow_range_scan(self.read(), start_date, end_date)
 
+    def search(self, start, end, filters=None, limit: int | None = 1000, tz: str = "UTC",
+               max_filing_lag_days: int = 0) -> DataFrame:
+        """Forensic search on this store, pruning day partitions.
+
+        A store written by the ingest (or re-filed) files rows by event date,
+        so only the window's days are listed and read (``max_filing_lag_days``
+        widens that for stores filed later than the event). With ``limit``
+        None, all matches come back unformatted.
+        """
+        from natscope.operators import search as search_ops
+
+        if limit is None:
+            return search_ops.match_flows(self.read(), start, end, filters, tz, max_filing_lag_days)
+        return search_ops.forensic_search(self.read(), start, end, filters, limit, tz, max_filing_lag_days)
+
     # ----------------------------------------------------------------- write
     def _laid_out(self, flows: DataFrame, tag: str) -> DataFrame:
         rows = flows.select(*FLOW_COLUMNS).withColumn(BATCH_COLUMN, F.lit(tag))

@@ -120,4 +120,9 @@ def test_packaged_bulk_search_writes_rejections_and_audit(spark, tmp_path):
     assert rejected and all(r.reason for r in rejected)
     audit = spark.read.parquet(str(tmp_path / "bulk" / "audit")).collect()
     assert audit and {r.action for r in audit} == {"BUSCA_FORENSE"}
-    assert not ({r.request_id for r in rejected} & set())
+    requests = read_table(spark, folder, "search_requests")
+    attributed_valid = requests.where(
+        F.col("user_id").isNotNull() & F.col("username").isNotNull()
+        & ~F.col("request_id").isin([r.request_id for r in rejected])
+    ).count()
+    assert len(audit) == attributed_valid

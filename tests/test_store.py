@@ -119,3 +119,18 @@ def test_format_results_sentinels(spark):
     a, b = format_results(df).collect()
     assert (a.state, a.src_ip_priv, a.dst_ip, a.nat_ip_pub, a.nat_port_pub) == ("N/A", None, None, "N/A", "N/A")
     assert (b.src_ip_priv, b.nat_ip_pub, b.nat_port_pub) == ("0.0.0.1", "N/A", "N/A")
+
+
+def test_store_search_prunes_days_and_matches_the_table(spark, tmp_path):
+    from natscope.operators.search import FlowFilters, forensic_search
+
+    flows = flows_of(spark, "sf0.01")
+    store = FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows, 0, "w")
+    store.refile_by_event_date("UTC")
+    start, end = dt.datetime(2026, 1, 3, 6), dt.datetime(2026, 1, 4, 18)
+    filters = FlowFilters.parse(public_ip="203.0.113.7")
+    got = store.search(start, end, filters)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "log_date" in plan
+    assert rows_of(got.collect()) == rows_of(forensic_search(flows, start, end, filters).collect())
