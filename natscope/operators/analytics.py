@@ -128,3 +128,40 @@ def nat_port_usage(flows: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("flows"),
         F.count_if(used).alias("ports"),
     ).select("log_date", decode_ipv4(F.col("nat_ip_pub")).alias("ip"), "flows", "ports")
+
+
+DEFAULT_SESSION_GAP_SECONDS = 300
+
+
+def subscriber_sessions(flows: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_SECONDS) -> DataFrame:
+    """Flows of each (public address, public port, subscriber) grouped into
+    sessions: a new session starts when the previous flow of the same binding
+    is more than ``gap_seconds`` older.
+
+    The window is partitioned by the binding itself, so a hot public address is
+    spread over its many ports; each partition is one subscriber's use of one
+    port, sorted by time. Untranslated rows are left out.
+    """
+    translated = flows.where(
+        F.col("nat_ip_pub").isNotNull() & F.col("nat_port_pub").isNotNull() & (F.col("nat_port_pub") != 0)
+    ).select("nat_ip_pub", "nat_port_pub", "src_ip_priv", "ts")
+    binding = Window.partitionBy("nat_ip_pub", "nat_port_pub", "src_ip_priv").orderBy("ts")
+    gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.lag("ts").over(binding))
+    starts = translated.withColumn(
+        "_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    )
+    numbered = starts.withColumn(
+        "session", F.sum("_new").over(binding.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    sessions = numbered.groupBy("nat_ip_pub", "nat_port_pub", "src_ip_priv", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("flows")
+    )
+    return sessions.select(
+        decode_ipv4(F.col("nat_ip_pub")).alias("nat_ip_pub"),
+        "nat_port_pub",
+        decode_ipv4(F.col("src_ip_priv")).alias("src_ip_priv"),
+        F.col("session").cast("int").alias("session"),
+        "session_start",
+        "session_end",
+        "flows",
+    )

@@ -300,3 +300,12 @@ def ingest_counters(classified: DataFrame, tz: str = "UTC") -> DataFrame:
             F.max(F.when(inserted, F.col("landed_at"))).alias("last_log_seen"),
         )
     )
+
+
+def quarantine_report(classified: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Failed lines per landing day and reason: where the grammar or the
+    validation rejects input, for tracking parser coverage."""
+    failed = classified.where(F.col("outcome") == OUTCOME_FAILED)
+    return failed.groupBy(local_date(F.col("landed_at"), tz).alias("ingest_date"), "reason").agg(
+        F.count(F.lit(1)).alias("lines")
+    )

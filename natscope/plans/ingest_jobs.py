@@ -102,3 +102,10 @@ def decode_ipv4(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_log_search(spark: SparkSession, tables_dir: str, pattern: str = r"proto (TCP|tcp).*NAT") -> DataFrame:
     """Cleaned raw lines matching a regular expression (default: NAT'd TCP flows)."""
     return syslog.raw_log_search(Tables(spark, tables_dir).raw_lines, pattern)
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str, noise=parsing.DEFAULT_NOISE,
+                      tz: str = TZ) -> DataFrame:
+    """Rejected lines per landing day and failure reason."""
+    classified = parsing.classify(raw_log_scan(spark, tables_dir), noise, tz)
+    return parsing.quarantine_report(classified, tz)

@@ -80,6 +80,11 @@ def nat_port_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.nat_port_usage(Tables(spark, tables_dir).flow_records)
 
 
+def subscriber_sessions(spark: SparkSession, tables_dir: str,
+                        gap_seconds: int = analytics.DEFAULT_SESSION_GAP_SECONDS) -> DataFrame:
+    return analytics.subscriber_sessions(Tables(spark, tables_dir).flow_records, gap_seconds)
+
+
 # ------------------------------------------------------------ summaries
 
 def available_dates(flows: DataFrame, limit: int | None = None) -> DataFrame:

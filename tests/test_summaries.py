@@ -44,3 +44,10 @@ def test_ingest_status_and_dashboard(spark):
     assert days == sorted(days, reverse=True)
     newest = Tables(spark, folder()).flow_records.agg(F.max("log_date")).first()[0]
     assert days[0] == newest
+
+
+def test_quarantine_report_adds_up_to_failed_lines(spark):
+    report = ingest_jobs.quarantine_report(spark, folder()).collect()
+    stats = ingest_jobs.ingest_stats(spark, folder()).collect()
+    assert sum(r.lines for r in report) == sum(s.lines_failed for s in stats)
+    assert {r.reason for r in report} <= {"no match", "bad time", "blank name", "bad address", "bad port"}
