@@ -131,36 +131,67 @@ def nat_port_usage(flows: DataFrame) -> DataFrame:
 
 
 DEFAULT_SESSION_GAP_SECONDS = 300
+SESSION_BUCKET_SECONDS = 3600
 
 
-def subscriber_sessions(flows: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_SECONDS) -> DataFrame:
+def subscriber_sessions(flows: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP_SECONDS,
+                        bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Flows of each (public address, public port, subscriber) grouped into
     sessions: a new session starts when the previous flow of the same binding
-    is more than ``gap_seconds`` older.
+    is more than ``gap_seconds`` older. Sessions are numbered 1.. per binding.
 
-    The window is partitioned by the binding itself, so a hot public address is
-    spread over its many ports; each partition is one subscriber's use of one
-    port, sorted by time. Untranslated rows are left out.
+    Two levels, so no binding -- however busy -- is sorted in one task:
+
+    1. gaps are found inside (binding, time bucket) windows, giving each row a
+       session number local to its bucket;
+    2. one summary row per (binding, bucket) -- first and last flow, number of
+       local sessions -- is ranked per binding; a bucket whose first flow is
+       within the gap of the previous bucket's last flow continues that
+       session, and running sums turn local numbers into binding-wide ones.
+
+    The result equals a single ordered pass over each binding. Untranslated
+    rows are left out.
     """
+    key = ["nat_ip_pub", "nat_port_pub", "src_ip_priv"]
+    gap = gap_seconds * 1_000_000
     translated = flows.where(
         F.col("nat_ip_pub").isNotNull() & F.col("nat_port_pub").isNotNull() & (F.col("nat_port_pub") != 0)
-    ).select("nat_ip_pub", "nat_port_pub", "src_ip_priv", "ts")
-    binding = Window.partitionBy("nat_ip_pub", "nat_port_pub", "src_ip_priv").orderBy("ts")
-    gap = F.unix_micros(F.col("ts")) - F.unix_micros(F.lag("ts").over(binding))
-    starts = translated.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    ).select(*key, "ts", F.unix_micros("ts").alias("_us"))
+    rows = translated.withColumn("_bucket", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
+
+    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("_us")
+    previous = F.lag("_us").over(in_bucket)
+    flagged = rows.withColumn(
+        "_new", F.when(previous.isNull() | (F.col("_us") - previous > gap), 1).otherwise(0)
+    )
+    local = flagged.withColumn(
+        "_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
+    per_bucket = local.groupBy(*key, "_bucket").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_local").alias("_count")
     )
-    numbered = starts.withColumn(
-        "session", F.sum("_new").over(binding.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    by_bucket = Window.partitionBy(*key).orderBy("_bucket")
+    continues = F.when(
+        F.col("_first") - F.lag("_last").over(by_bucket) <= gap, 1
+    ).otherwise(0)
+    offsets = per_bucket.withColumn("_cont", continues).withColumn(
+        "_offset",
+        F.coalesce(F.sum("_count").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        - F.sum("_cont").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).select(*key, "_bucket", "_offset")
+
+    numbered = local.join(offsets, [*key, "_bucket"]).withColumn(
+        "session", (F.col("_offset") + F.col("_local")).cast("int")
     )
-    sessions = numbered.groupBy("nat_ip_pub", "nat_port_pub", "src_ip_priv", "session").agg(
+    sessions = numbered.groupBy(*key, "session").agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("flows")
     )
     return sessions.select(
         decode_ipv4(F.col("nat_ip_pub")).alias("nat_ip_pub"),
         "nat_port_pub",
         decode_ipv4(F.col("src_ip_priv")).alias("src_ip_priv"),
-        F.col("session").cast("int").alias("session"),
+        "session",
         "session_start",
         "session_end",
         "flows",
