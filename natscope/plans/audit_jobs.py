@@ -15,14 +15,17 @@ from natscope.sources.sinks import AuditTable, export_csv as export_csv_op
 
 
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit rows for display: category, shortened details, placeholders."""
     return audit.audit_report(Tables(spark, tables_dir).audit_log)
 
 
 def audit_recent(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The newest audit rows, ranked."""
     return audit.audit_recent(Tables(spark, tables_dir).audit_log, n)
 
 
 def audit_search_details(spark: SparkSession, tables_dir: str, tz: str = TZ) -> DataFrame:
+    """The audit text of every search request."""
     return audit.audit_search_details(Tables(spark, tables_dir).search_requests, tz)
 
 

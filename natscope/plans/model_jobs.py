@@ -13,11 +13,13 @@ from natscope.sources.store import FlowStore, retention_plan
 
 
 def build_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name dictionaries extended with the names the flows use."""
     t = Tables(spark, tables_dir)
     return dimensions.build_dimensions(t.flow_records, t.dim_values)
 
 
 def incremental_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name dictionaries grown day by day, with the day each name was added."""
     t = Tables(spark, tables_dir)
     return dimensions.incremental_dimensions(t.flow_records, t.dim_values)
 
@@ -38,10 +40,12 @@ def decode_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def syslog_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every kept syslog message with its tag and rendered line."""
     return syslog.syslog_routing(Tables(spark, tables_dir).syslog_messages)
 
 
 def syslog_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per day and routing outcome."""
     return syslog.syslog_tag_counts(Tables(spark, tables_dir).syslog_messages)
 
 
@@ -67,5 +71,6 @@ GROUP BY nat_ip_pub, log_date
 
 
 def adhoc_sql(spark: SparkSession, tables_dir: str, sql: str = ADHOC_EXAMPLE_SQL) -> DataFrame:
+    """An analyst's SQL over flows and audit rows, with inet_aton and inet_ntoa."""
     t = Tables(spark, tables_dir)
     return run_sql(spark, sql, {"flow_records": t.flow_records, "audit_log": t.audit_log})

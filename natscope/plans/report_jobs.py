@@ -24,64 +24,78 @@ from natscope.sources.tables import table_path
 
 
 def top_protocols(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The ten most frequent protocols of one stored day."""
     return reports.top_protocols(Tables(spark, tables_dir).flow_records, day)
 
 
 def top_interfaces(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The ten most frequent inbound interfaces of one stored day."""
     return reports.top_interfaces(Tables(spark, tables_dir).flow_records, day)
 
 
 def top_nat_ips(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The ten public NAT addresses used most on one stored day."""
     return reports.top_nat_ips(Tables(spark, tables_dir).flow_records, day)
 
 
 def hourly_timeline(spark: SparkSession, tables_dir: str, day=REPORT_DAY, tz: str = TZ) -> DataFrame:
+    """Flows of one stored day per hour, labelled HH:00."""
     return reports.hourly_timeline(Tables(spark, tables_dir).flow_records, day, tz)
 
 
 def top_destinations(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
+    """The ten busiest public destinations of one day, with AS labels."""
     t = Tables(spark, tables_dir)
     return reports.top_destinations(t.flow_records, t.asn_ranges, day)
 
 
 def daily_report(spark: SparkSession, tables_dir: str, start_date=RANGE_START,
                  end_date=RANGE_END, tz: str = TZ) -> DataFrame:
+    """All five report sections for every stored day of a range, in one job."""
     t = Tables(spark, tables_dir)
     return reports.daily_report(t.flow_records, t.asn_ranges, start_date, end_date, tz)
 
 
 def public_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows whose destination is not private, loopback or zero."""
     return enrich.public_destinations(Tables(spark, tables_dir).flow_records)
 
 
 def asn_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AS number, organisation, country and source of every destination address."""
     t = Tables(spark, tables_dir)
     return enrich.asn_enrich(t.flow_records, t.asn_ranges)
 
 
 def destination_asn_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and AS label: public-destination flows and distinct destinations."""
     t = Tables(spark, tables_dir)
     return analytics.destination_asn_counts(t.flow_records, t.asn_ranges)
 
 
 def approx_top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's ten busiest public destinations."""
     return analytics.approx_top_destinations(Tables(spark, tables_dir).flow_records)
 
 
 def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and public NAT address: distinct subscribers sharing it."""
     return analytics.approx_distinct_subscribers(Tables(spark, tables_dir).flow_records)
 
 
 def nat_binding_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each public address and port: which subscribers used it, first and last seen."""
     return analytics.nat_binding_intervals(Tables(spark, tables_dir).flow_records)
 
 
 def nat_port_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and public NAT address: flows and distinct public ports used."""
     return analytics.nat_port_usage(Tables(spark, tables_dir).flow_records)
 
 
 def subscriber_sessions(spark: SparkSession, tables_dir: str,
                         gap_seconds: int = analytics.DEFAULT_SESSION_GAP_SECONDS) -> DataFrame:
+    """Flows of each public address, port and subscriber grouped into sessions."""
     return analytics.subscriber_sessions(Tables(spark, tables_dir).flow_records, gap_seconds)
 
 
@@ -98,6 +112,7 @@ def available_dates(flows: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def available_dates_job(spark: SparkSession, tables_dir: str, limit: int | None = None) -> DataFrame:
+    """Stored days, newest first, ranked."""
     return available_dates(Tables(spark, tables_dir).flow_records, limit)
 
 
@@ -160,6 +175,7 @@ def daily_summary(spark: SparkSession, flows: DataFrame, flows_path: str, counte
 
 
 def daily_summary_job(spark: SparkSession, tables_dir: str, days=None, tz: str = TZ) -> DataFrame:
+    """Summary of each requested day: data present, rows, MiB and ingest counters."""
     t = Tables(spark, tables_dir)
     days = days or summary_days()
     return daily_summary(spark, t.flow_records, table_path(tables_dir, "flow_records"),
@@ -192,6 +208,7 @@ def ingest_status(spark: SparkSession, flows: DataFrame, raw: DataFrame, as_of=A
 
 
 def ingest_status_job(spark: SparkSession, tables_dir: str, as_of=AS_OF, tz: str = TZ) -> DataFrame:
+    """One ingest status row for a day: backlog, stored days, rows today, active or waiting."""
     t = Tables(spark, tables_dir)
     return ingest_status(spark, t.flow_records, t.raw_lines, as_of, tz)
 
