@@ -49,3 +49,22 @@ def test_decode_round_trips(spark):
         else:
             assert r.d == str(ipaddress.IPv4Address(r.ip))
             assert r.back == r.ip
+
+
+def test_property_batches_agree_with_ipaddress(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    part = st.one_of(st.integers(0, 300).map(str), st.text("0123456789", min_size=0, max_size=4))
+    dotted = st.lists(part, min_size=2, max_size=5).map(".".join)
+    texts = st.lists(st.one_of(dotted, st.text(max_size=8)), min_size=1, max_size=200)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "text STRING")
+        got = df.select("text", encode_ipv4(F.col("text")).alias("ip")).collect()
+        for r in got:
+            assert r.ip == reference(r.text), r.text
+
+    check()
