@@ -9,7 +9,9 @@ Layout: ``<root>/log_date=<day>/batch=<writer>-<batch>/part-*.parquet``.
 * Inside each file rows are range-partitioned and sorted by
   ``(nat_ip_pub, nat_port_pub, ts)``: Parquet min/max statistics then let a
   lookup of one public address and port skip almost every row group.
-* Rewriting whole days (compaction, re-filing, re-ingest, retention) uses
+* Compaction builds the new day in a hidden staging folder and swaps the day
+  directory in with two renames.
+* Rewriting whole days (re-filing, re-ingest, retention) uses
   Spark SQL ``INSERT OVERWRITE TABLE ... PARTITION (log_date = ...)`` through an
   external table in the session catalog, so replaced files are removed by
   Spark's own commit protocol. Rows to be written are checkpointed first so the
@@ -50,6 +52,13 @@ def _as_date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
+def _fs(spark: SparkSession, root: str):
+    """The Hadoop file system of ``root`` and a path constructor."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, jvm.org.apache.hadoop.fs.Path
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -162,11 +171,38 @@ class FlowStore:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
             self.spark.catalog.dropTempView(view)
 
-    def compact_day(self, d) -> None:
-        """Rewrite day ``d`` as one batch of large, lookup-sorted files; rows unchanged."""
+    def compact_day(self, d) -> bool:
+        """Rewrite day ``d`` as one batch of large, lookup-sorted files; rows unchanged.
+
+        The new day is written completely into a hidden staging folder (names
+        starting with ``_`` are invisible to readers), then swapped in with two
+        directory renames: readers see the old files until the swap and the new
+        ones after it, never a partly written day. The folders this run
+        created (staging, and the retired old day) are removed afterwards.
+        Returns False when the day has no rows.
+        """
         d = _as_date(d)
+        run = uuid.uuid4().hex[:12]
         day_rows = self.read().where(F.col("log_date") == F.lit(d))
-        self.replace_days(day_rows, [d], f"compact-{uuid.uuid4().hex[:8]}")
+        staging = f"{self.root}/_staging-{run}"
+        rows = self._laid_out(day_rows, f"compact-{run}")
+        rows.write.partitionBy("log_date", BATCH_COLUMN).parquet(staging)
+        fs, path = _fs(self.spark, self.root)
+        day_name = f"log_date={d.isoformat()}"
+        new_day = path(f"{staging}/{day_name}")
+        if not fs.exists(new_day):
+            fs.delete(path(staging), True)
+            return False
+        retired = f"{self.root}/_retired-{run}"
+        fs.mkdirs(path(retired))
+        old_day = path(f"{self.root}/{day_name}")
+        if fs.exists(old_day) and not fs.rename(old_day, path(f"{retired}/{day_name}")):
+            raise RuntimeError(f"could not retire {old_day}")
+        if not fs.rename(new_day, old_day):
+            raise RuntimeError(f"could not move the compacted day into {old_day}")
+        fs.delete(path(retired), True)
+        fs.delete(path(staging), True)
+        return True
 
     def refile_by_event_date(self, tz: str = "UTC") -> list[dt.date]:
         """Move rows filed under their processing day to their event day in ``tz``.
