@@ -177,8 +177,10 @@ class FlowStore:
         The new day is written completely into a hidden staging folder (names
         starting with ``_`` are invisible to readers), then swapped in with two
         directory renames: readers see the old files until the swap and the new
-        ones after it, never a partly written day. The folders this run
-        created (staging, and the retired old day) are removed afterwards.
+        ones after it, never a partly written day. The old files are kept,
+        hidden, under ``_retired-<run>`` so queries that listed them before the
+        swap can finish; an operator removes retired folders after a grace
+        period. Only the emptied staging folder of this run is removed.
         Returns False when the day has no rows.
         """
         d = _as_date(d)
@@ -200,7 +202,6 @@ class FlowStore:
             raise RuntimeError(f"could not retire {old_day}")
         if not fs.rename(new_day, old_day):
             raise RuntimeError(f"could not move the compacted day into {old_day}")
-        fs.delete(path(retired), True)
         fs.delete(path(staging), True)
         return True
 

@@ -50,7 +50,8 @@ def test_compaction_keeps_rows_and_other_days(spark, tmp_path):
     assert rows_of(store.read().collect()) == before
     day_dirs = glob.glob(str(tmp_path / "store" / "log_date=2026-01-05" / "batch=*"))
     assert len(day_dirs) == 1
-    assert not glob.glob(str(tmp_path / "store" / "_*"))
+    assert not glob.glob(str(tmp_path / "store" / "_staging-*"))
+    assert glob.glob(str(tmp_path / "store" / "_retired-*" / "log_date=2026-01-05"))
     assert store.compact_day("2030-01-01") is False
 
 
