@@ -9,13 +9,11 @@ Layout: ``<root>/log_date=<day>/batch=<writer>-<batch>/part-*.parquet``.
 * Inside each file rows are range-partitioned and sorted by
   ``(nat_ip_pub, nat_port_pub, ts)``: Parquet min/max statistics then let a
   lookup of one public address and port skip almost every row group.
-* Compaction builds the new day in a hidden staging folder and swaps the day
-  directory in with two renames.
-* Rewriting whole days (re-filing, re-ingest, retention) uses
-  Spark SQL ``INSERT OVERWRITE TABLE ... PARTITION (log_date = ...)`` through an
-  external table in the session catalog, so replaced files are removed by
-  Spark's own commit protocol. Rows to be written are checkpointed first so the
-  overwrite never reads the files it replaces.
+* Rewriting whole days (compaction, re-filing, re-ingest, retention) writes
+  the new days completely into a hidden staging folder while the old files
+  stay readable, then swaps each day directory with two renames. Replaced day
+  directories are kept, hidden, under ``_retired-<run>`` for queries still
+  reading them; the library never deletes stored data.
 """
 
 from __future__ import annotations
@@ -137,72 +135,45 @@ class FlowStore:
         return tag
 
     # ------------------------------------------------------- day rewrites
-    def _catalog_table(self) -> str:
-        name = f"natscope_store_{uuid.uuid4().hex[:12]}"
-        self.spark.sql(
-            f"CREATE TABLE {name} ({_COLUMN_DDL}, log_date DATE, {BATCH_COLUMN} STRING) "
-            f"USING parquet PARTITIONED BY (log_date, {BATCH_COLUMN}) LOCATION '{self.root}'"
-        )
-        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        return name
-
-    def replace_days(self, rows: DataFrame, days: Iterable, tag: str) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable, tag: str) -> list[dt.date]:
         """Make each day in ``days`` hold exactly the rows of ``rows`` filed under
-        it (none -> the day ends empty). Other days are untouched."""
+        it (none: the day ends empty). Other days are untouched.
+
+        The new days are written completely into a hidden staging folder (names
+        starting with ``_`` are invisible to readers) while the old files stay
+        readable; each day is then swapped with two directory renames. Old day
+        directories are kept, hidden, under ``_retired-<run>`` so queries that
+        listed them before the swap can finish; removing retired folders after
+        a grace period is an operator task. Returns the days swapped.
+        """
         days = sorted({_as_date(d) for d in days})
         if not days:
-            return
-        staged = stable_copy(rows.select(*FLOW_COLUMNS))
-        view = f"natscope_staged_{uuid.uuid4().hex[:12]}"
-        staged.createOrReplaceTempView(view)
-        table = self._catalog_table()
-        try:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-            for d in days:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} "
-                    f"PARTITION (log_date = DATE'{d.isoformat()}', {BATCH_COLUMN}) "
-                    f"SELECT {', '.join(FLOW_COLUMNS[:-1])}, '{tag}' AS {BATCH_COLUMN} "
-                    f"FROM {view} WHERE log_date = DATE'{d.isoformat()}' "
-                    f"ORDER BY {', '.join(LOOKUP_ORDER)}"
-                )
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-            self.spark.catalog.dropTempView(view)
-
-    def compact_day(self, d) -> bool:
-        """Rewrite day ``d`` as one batch of large, lookup-sorted files; rows unchanged.
-
-        The new day is written completely into a hidden staging folder (names
-        starting with ``_`` are invisible to readers), then swapped in with two
-        directory renames: readers see the old files until the swap and the new
-        ones after it, never a partly written day. The old files are kept,
-        hidden, under ``_retired-<run>`` so queries that listed them before the
-        swap can finish; an operator removes retired folders after a grace
-        period. Only the emptied staging folder of this run is removed.
-        Returns False when the day has no rows.
-        """
-        d = _as_date(d)
+            return []
         run = uuid.uuid4().hex[:12]
-        day_rows = self.read().where(F.col("log_date") == F.lit(d))
         staging = f"{self.root}/_staging-{run}"
-        rows = self._laid_out(day_rows, f"compact-{run}")
-        rows.write.partitionBy("log_date", BATCH_COLUMN).parquet(staging)
+        wanted = rows.select(*FLOW_COLUMNS).where(F.col("log_date").isin([F.lit(d) for d in days]))
+        self._laid_out(wanted, f"{tag}-{run}").write.partitionBy("log_date", BATCH_COLUMN).parquet(staging)
         fs, path = _fs(self.spark, self.root)
-        day_name = f"log_date={d.isoformat()}"
-        new_day = path(f"{staging}/{day_name}")
-        if not fs.exists(new_day):
-            fs.delete(path(staging), True)
-            return False
         retired = f"{self.root}/_retired-{run}"
         fs.mkdirs(path(retired))
-        old_day = path(f"{self.root}/{day_name}")
-        if fs.exists(old_day) and not fs.rename(old_day, path(f"{retired}/{day_name}")):
-            raise RuntimeError(f"could not retire {old_day}")
-        if not fs.rename(new_day, old_day):
-            raise RuntimeError(f"could not move the compacted day into {old_day}")
+        for d in days:
+            day_name = f"log_date={d.isoformat()}"
+            old_day, new_day = path(f"{self.root}/{day_name}"), path(f"{staging}/{day_name}")
+            if fs.exists(old_day) and not fs.rename(old_day, path(f"{retired}/{day_name}")):
+                raise RuntimeError(f"could not retire {old_day}")
+            if fs.exists(new_day) and not fs.rename(new_day, old_day):
+                raise RuntimeError(f"could not move the new rows of {d} into place")
         fs.delete(path(staging), True)
+        return days
+
+    def compact_day(self, d) -> bool:
+        """Rewrite day ``d`` as one batch of large, lookup-sorted files; rows
+        unchanged. Returns False when the day has no rows."""
+        d = _as_date(d)
+        day_rows = self.read().where(F.col("log_date") == F.lit(d))
+        if day_rows.isEmpty():
+            return False
+        self.replace_days(day_rows, [d], "compact")
         return True
 
     def refile_by_event_date(self, tz: str = "UTC") -> list[dt.date]:
@@ -221,8 +192,7 @@ class FlowStore:
         rows = stored.where(F.col("log_date").isin(day_lits) | event_day.isin(day_lits)).withColumn(
             "log_date", event_day
         )
-        self.replace_days(rows, days, f"refile-{uuid.uuid4().hex[:8]}")
-        return sorted(days)
+        return self.replace_days(rows, days, "refile")
 
     def expire_days(self, days: Iterable) -> None:
         """Remove whole days from the store."""

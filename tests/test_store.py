@@ -137,3 +137,26 @@ def test_store_search_prunes_days_and_matches_the_table(spark, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "log_date" in plan
     assert rows_of(got.collect()) == rows_of(forensic_search(flows, start, end, filters).collect())
+
+
+def test_reingest_replaces_only_chosen_days_and_is_repeatable(spark, tmp_path):
+    from natscope.plans.ingest import ingest_stats, reingest_days
+    from natscope.plans.ingest_jobs import ingest_batch
+
+    folder = str(data_root() / "odd")
+    flows = flows_of(spark)
+    raw = read_table(spark, folder, "raw_lines")
+    store = FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows, 0, "w")
+    chosen = [dt.date(2026, 1, 4), dt.date(2026, 1, 5), dt.date(2030, 1, 1)]
+    ingested = ingest_batch(spark, folder, target_root=str(tmp_path / "ingest"))
+    day_lits = [F.lit(d) for d in chosen]
+    expected = rows_of(
+        flows.where(~F.col("log_date").isin(day_lits)).collect()
+        + ingested.where(F.col("log_date").isin(day_lits)).collect()
+    )
+    reingest_days(spark, raw, store.root, chosen)
+    assert rows_of(store.read().collect()) == expected
+    reingest_days(spark, raw, store.root, chosen)
+    assert rows_of(store.read().collect()) == expected
+    assert ingest_stats(raw).count() > 0
