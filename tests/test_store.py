@@ -95,9 +95,9 @@ def test_csv_export_format_and_audit(spark, tmp_path):
     now = dt.datetime(2026, 1, 16, 8, 30, tzinfo=dt.timezone.utc)
     written = export_csv(spark, rows, str(tmp_path / "exports"), audit, 5, "ana", now)
     assert written.rows == 2
-    part = glob.glob(written.path + "/part-*")
-    assert len(part) == 1
-    raw = open(part[0], "rb").read().decode("utf-8")
+    assert written.path.endswith("logs_export_20260116_083000.csv")
+    assert not glob.glob(str(tmp_path / "exports" / "_export-*"))
+    raw = open(written.path.replace("file:", ""), "rb").read().decode("utf-8")
     assert raw.startswith("timestamp,interface_in,interface_out,state,protocol,")
     assert raw.count("\r\n") >= 3
     assert '"a,b","say ""hi"""' in raw
