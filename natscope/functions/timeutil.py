@@ -38,10 +38,13 @@ def local_hour(ts: Column, tz: str) -> Column:
 
 
 def hour_start(ts: Column, tz: str) -> Column:
-    """The instant at which the ``tz`` hour containing ``ts`` began."""
-    wall = _wall_micros(ts, tz)
-    floored = wall - F.pmod(wall, F.lit(MICROS_PER_HOUR))
-    return F.to_utc_timestamp(F.timestamp_micros(floored), tz)
+    """The instant at which the ``tz`` hour containing ``ts`` began.
+
+    The local minutes and seconds are taken off the instant itself, so both
+    occurrences of a repeated hour keep their own start.
+    """
+    into_hour = F.pmod(_wall_micros(ts, tz), F.lit(MICROS_PER_HOUR))
+    return F.timestamp_micros(F.unix_micros(ts) - into_hour)
 
 
 def local_text(ts: Column, tz: str, date_pattern: str = "yyyy-MM-dd") -> Column:
