@@ -109,5 +109,9 @@ def syslog_tag_counts(messages: DataFrame, routers: Iterable[str] = DEFAULT_ROUT
 
 
 def raw_log_search(raw: DataFrame, pattern: str) -> DataFrame:
-    """Cleaned raw lines in which the regular expression finds a match."""
-    return raw_log_scan(raw).where(F.col("value").rlike(pattern))
+    """Cleaned raw lines in which the regular expression finds a match.
+
+    As in grep, only a line feed ends a line: ``.`` matches a carriage return
+    or any other character, and ``^``/``$`` anchor at the line's ends.
+    """
+    return raw_log_scan(raw).where(F.col("value").rlike("(?d)" + pattern))

@@ -83,3 +83,12 @@ def test_search_details_text(spark):
     rows = audit.search_audit_rows(df, dt.datetime(2026, 1, 16, 23, 0, tzinfo=dt.timezone.utc)).collect()
     assert [(r.user_id, r.action, r.audit_date) for r in rows] == [(1, "BUSCA_FORENSE", dt.date(2026, 1, 16))]
     assert audit.search_audit_rows(df, dt.datetime(2026, 1, 16), enabled=False).count() == 0
+
+
+def test_raw_search_treats_only_line_feed_as_line_end(spark):
+    # Lines made up for the test, one with an inner carriage return.
+    df = spark.createDataFrame([("a\rb x", "f", TS), ("ab", "f", TS), ("zz", "f", TS)],
+                               "value STRING, landing_file STRING, landed_at TIMESTAMP")
+    assert [r.value for r in syslog.raw_log_search(df, "a.b").collect()] == ["a\rb x"]
+    assert sorted(r.value for r in syslog.raw_log_search(df, "^a").collect()) == ["a\rb x", "ab"]
+    assert syslog.raw_log_search(df, "z$").count() == 1
