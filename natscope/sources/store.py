@@ -176,6 +176,32 @@ class FlowStore:
         self.replace_days(day_rows, [d], "compact")
         return True
 
+    def batch_counts(self) -> dict[dt.date, int]:
+        """Batch directories per stored day, from a directory listing (no data read)."""
+        fs, path = _fs(self.spark, self.root)
+        if not fs.exists(path(self.root)):
+            return {}
+        counts = {}
+        for day_dir in fs.listStatus(path(self.root)):
+            name = day_dir.getPath().getName()
+            if not day_dir.isDirectory() or not name.startswith("log_date="):
+                continue
+            batches = [b for b in fs.listStatus(day_dir.getPath())
+                       if b.isDirectory() and b.getPath().getName().startswith(f"{BATCH_COLUMN}=")]
+            counts[dt.date.fromisoformat(name[len("log_date="):])] = len(batches)
+        return counts
+
+    def compact_closed_days(self, before, min_batches: int = 2) -> list[dt.date]:
+        """Compact every day before ``before`` that has at least ``min_batches``
+        batch directories (a streamed day has one per micro-batch), in one
+        staged write. Returns the days compacted."""
+        before = _as_date(before)
+        days = sorted(d for d, n in self.batch_counts().items() if d < before and n >= min_batches)
+        if days:
+            rows = self.read().where(F.col("log_date").isin([F.lit(d) for d in days]))
+            self.replace_days(rows, days, "compact")
+        return days
+
     def refile_by_event_date(self, tz: str = "UTC") -> list[dt.date]:
         """Move rows filed under their processing day to their event day in ``tz``.
 

@@ -160,3 +160,19 @@ def test_reingest_replaces_only_chosen_days_and_is_repeatable(spark, tmp_path):
     reingest_days(spark, raw, store.root, chosen)
     assert rows_of(store.read().collect()) == expected
     assert ingest_stats(raw).count() > 0
+
+
+def test_compact_closed_days(spark, tmp_path):
+    flows = flows_of(spark)
+    store = FlowStore(spark, str(tmp_path / "store"))
+    for b, (lo, hi) in enumerate([(0, 8), (8, 16), (16, 24)]):
+        store.write_batch(flows.where((F.hour("ts") >= lo) & (F.hour("ts") < hi)), b, "s")
+    before = rows_of(store.read().collect())
+    counts = store.batch_counts()
+    cut = dt.date(2026, 1, 10)
+    done = store.compact_closed_days(cut, min_batches=2)
+    assert done == sorted(d for d, n in counts.items() if d < cut and n >= 2) and done
+    after = store.batch_counts()
+    assert all(after[d] == 1 for d in done)
+    assert all(after[d] == counts[d] for d in counts if d not in done)
+    assert rows_of(store.read().collect()) == before
