@@ -33,11 +33,6 @@ from natscope.session import checkpoint_root
 BATCH_COLUMN = "batch"
 STORE_SCHEMA = StructType(FLOW_SCHEMA.fields + [StructField(BATCH_COLUMN, StringType())])
 LOOKUP_ORDER = ["nat_ip_pub", "nat_port_pub", "ts"]
-_COLUMN_DDL = (
-    "ts TIMESTAMP, interface_in STRING, interface_out STRING, state STRING, protocol STRING, "
-    "src_ip_priv BIGINT, src_port_priv INT, dst_ip BIGINT, dst_port INT, nat_ip_pub BIGINT, "
-    "nat_port_pub INT"
-)
 
 
 def batch_tag(writer_id: str, batch_id) -> str:
