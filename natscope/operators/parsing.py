@@ -81,10 +81,13 @@ def spread_for_parsing(raw: DataFrame) -> DataFrame:
     """
     if raw.isStreaming:
         return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() < cores:
-        return raw.repartition(cores)
-    return raw
+    try:
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return raw
+    return raw.repartition(cores) if splits < cores else raw
 
 
 def noise_filter(lines: DataFrame, noise: Iterable[str] = DEFAULT_NOISE) -> DataFrame:
