@@ -19,6 +19,7 @@ WHITESPACE_CLASS = (
 NOT_NEWLINE = r"[^\n]"
 
 REPLACEMENT_CHAR = "\ufffd"
+SET_ASIDE = "\ufdd0\ufdd1"  # code points that stand for no character
 
 
 def strip_whitespace(col: Column) -> Column:
@@ -41,11 +42,12 @@ def drop_invalid_utf8(col: Column) -> Column:
     """Remove byte sequences that are not valid UTF-8.
 
     Valid strings pass through untouched; only an invalid one is repaired, by
-    turning each bad sequence into U+FFFD and then deleting those marks.
+    turning each bad sequence into U+FFFD and then deleting those marks. Marks
+    that the line itself holds are put aside meanwhile.
     """
-    return F.when(F.is_valid_utf8(col), col).otherwise(
-        F.regexp_replace(F.make_valid_utf8(col), REPLACEMENT_CHAR, "")
-    )
+    mark, aside = F.lit(REPLACEMENT_CHAR), F.lit(SET_ASIDE)
+    repaired = F.replace(F.make_valid_utf8(F.replace(col, mark, aside)), mark, F.lit(""))
+    return F.when(F.is_valid_utf8(col), col).otherwise(F.replace(repaired, aside, mark))
 
 
 def contains_any(col: Column, needles) -> Column:

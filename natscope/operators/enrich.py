@@ -103,8 +103,15 @@ def find_overlaps(catalogue: DataFrame) -> DataFrame:
 
 
 def validated_catalogue(asn_ranges: DataFrame) -> DataFrame:
-    """Prepared catalogue; raises :class:`CatalogueOverlapError` on overlap."""
+    """Prepared catalogue; raises :class:`CatalogueOverlapError` if networks are malformed, repeated or overlap."""
     catalogue = prepare_catalogue(asn_ranges)
+    malformed = asn_ranges.where(cidr_bounds(F.col("network"))[0].isNull()).select("network").limit(5).collect()
+    if malformed:
+        raise CatalogueOverlapError(f"AS catalogue networks are malformed: {', '.join(str(r.network) for r in malformed)}")
+    repeated = catalogue.groupBy("lo", "prefix").agg(F.min("network").alias("network"), F.count(F.lit(1)).alias("n"))
+    twice = repeated.where("n > 1").limit(5).collect()
+    if twice:
+        raise CatalogueOverlapError(f"AS catalogue lists networks more than once: {', '.join(r.network for r in twice)}")
     clash = find_overlaps(catalogue).limit(5).collect()
     if clash:
         pairs = ", ".join(f"{r.outer_network} contains {r.inner_network}" for r in clash)

@@ -65,31 +65,11 @@ def raw_log_scan(raw: DataFrame) -> DataFrame:
 
     Interior text (tabs, double spaces, non-ASCII letters) is left as it is.
     """
-    raw = spread_for_parsing(raw)
     value = strip_whitespace(drop_invalid_utf8(F.col("value")))
     others = [c for c in raw.columns if c != "value"]
     return fence(raw, [value.alias("value"), *[F.col(c) for c in others]]).where(F.col("value") != "")
 
 
-def spread_for_parsing(raw: DataFrame) -> DataFrame:
-    """Spread a line table over every core before the CPU-heavy parse.
-
-    Parsing costs tens of microseconds per line, so a landing folder with
-    fewer input splits than cores would leave cores idle; such an input is
-    redistributed round-robin. Inputs that already have enough splits (any
-    large landing folder) are left alone and never shuffled.
-    """
-    if raw.isStreaming:
-        return raw
-    try:
-        cores = raw.sparkSession.sparkContext.defaultParallelism
-        splits = raw.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return raw
-    return raw.repartition(cores) if splits < cores else raw
-
-
 def noise_filter(lines: DataFrame, noise: Iterable[str] = DEFAULT_NOISE) -> DataFrame:
     """Drop lines containing any noise substring (plain, case-sensitive test)."""
     return lines.where(~contains_any(F.col("value"), noise))

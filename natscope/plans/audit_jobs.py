@@ -11,7 +11,9 @@ from natscope.operators.search import FlowFilters, day_window
 from natscope.operators.search import forensic_search as forensic_search_op
 from natscope.plans.defaults import REPORT_DAY, SEARCH_PUBLIC_IP, TZ, Tables
 from natscope.session import work_dir
+from natscope.schemas import AUDIT_COLUMNS
 from natscope.sources.sinks import AuditTable, export_csv as export_csv_op
+from natscope.sources.store import stable_copy
 
 
 def audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +37,9 @@ def audit_append(spark: SparkSession, tables_dir: str, now=None, enabled: bool =
     return the rows appended by this run."""
     now = now or dt.datetime.now(dt.timezone.utc)
     rows = audit.search_audit_rows(Tables(spark, tables_dir).search_requests, now, tz, enabled)
-    table = AuditTable(spark, audit_root or work_dir(spark, "audit"))
-    table.append(rows)
-    return table.read()
+    rows = stable_copy(rows)
+    AuditTable(spark, audit_root or work_dir(spark, "audit")).append(rows)
+    return rows.select(*AUDIT_COLUMNS)
 
 
 def export_csv(spark: SparkSession, tables_dir: str, public_ip=SEARCH_PUBLIC_IP, day=REPORT_DAY,

@@ -22,7 +22,7 @@ RANGE_END = dt.date(2026, 1, 7)
 SEARCH_PUBLIC_IP = "203.0.113.7"
 # "Today" for status and retention reports.
 AS_OF = dt.date(2026, 1, 15)
-RETENTION_DAYS = 20
+RETENTION_DAYS = 365
 # Days requested from the daily summary, wider than the stored span so that
 # missing days show up as such.
 SUMMARY_FIRST_DAY = dt.date(2025, 12, 14)

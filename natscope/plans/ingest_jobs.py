@@ -63,15 +63,27 @@ def ingest_stats(spark: SparkSession, tables_dir: str, noise=parsing.DEFAULT_NOI
 
 
 def ingest_batch(spark: SparkSession, tables_dir: str, noise=parsing.DEFAULT_NOISE,
-                 tz: str = TZ, target_root: str | None = None) -> DataFrame:
+                 tz: str = TZ, target_root: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Ingest all landed lines into a flow store (plus counters and quarantine)
-    and return the store read back."""
+    and return the store read back.
+
+    Without ``batch_id``, the lines themselves name the batch: ingesting the same
+    lines again replaces their rows, and other lines are added to the store.
+    """
     targets = IngestTargets.under(target_root or work_dir(spark, "ingest"))
-    ingest_lines(spark, Tables(spark, tables_dir).raw_lines, targets, batch_id=0,
+    lines = Tables(spark, tables_dir).raw_lines
+    ingest_lines(spark, lines, targets, batch_id=batch_id or lines_fingerprint(lines),
                  writer_id="batch", noise=noise, tz=tz)
     return FlowStore(spark, targets.flows).read()
 
 
+def lines_fingerprint(lines: DataFrame) -> str:
+    """A name for a set of landed lines, the same in whatever order they are read."""
+    row = F.xxhash64(*[F.col(c) for c in lines.columns])
+    found = lines.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
+    return "-".join(f"{(x or 0) & (1 << 64) - 1:x}" for x in found)
+
+
 def encode_ipv4(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address filter typed into a search request, as its 32-bit number."""
     req = Tables(spark, tables_dir).search_requests

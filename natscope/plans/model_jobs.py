@@ -9,7 +9,7 @@ from natscope.operators import dimensions, syslog
 from natscope.plans.defaults import AS_OF, RETENTION_DAYS, Tables
 from natscope.session import work_dir
 from natscope.sources.sql import run_sql
-from natscope.sources.store import FlowStore, retention_plan
+from natscope.sources.store import FlowStore, apply_retention, retention_plan
 
 
 def build_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +56,16 @@ def flow_store_write(spark: SparkSession, tables_dir: str, store_root: str | Non
     return store.read()
 
 
-def retention(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = RETENTION_DAYS) -> DataFrame:
-    """Dry run: the stored days that a retention of ``days`` would expire on ``as_of``."""
+def retention(spark: SparkSession, tables_dir: str, as_of=AS_OF, days: int = RETENTION_DAYS,
+              apply: bool = False, store_root: str | None = None) -> DataFrame:
+    """The stored days that a retention of ``days`` expires on ``as_of``, with their rows.
+
+    Only a report, unless ``apply`` is set: then those days leave the flow store at ``store_root``.
+    """
+    if store_root:
+        return apply_retention(FlowStore(spark, store_root), as_of, days, apply)
+    if apply:
+        raise ValueError("apply needs store_root, the flow store to expire days of")
     return retention_plan(Tables(spark, tables_dir).flow_records, as_of, days)
 
 
