@@ -213,7 +213,8 @@ def encode(text: str | Column, model: str | None = None) -> Column:
     path = model or default_model()
 
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(path).encode(texts), dtype=object)
+        codec = _codec(path)  # some texts at a time, for all their words are held in memory
+        return pd.Series([ids for at in range(0, len(texts), 500) for ids in codec.encode(texts[at : at + 500])], dtype=object)
 
     run.__annotations__ = {"texts": pd.Series, "return": pd.Series}
     return F.pandas_udf(run, "binary")(text)
