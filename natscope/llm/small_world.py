@@ -73,7 +73,9 @@ def choose(points: np.ndarray, near: np.ndarray, value: np.ndarray, distance: np
         blocked = (chosen & (apart[:, c] < distance[:, c, None])).any(1)
         chosen[:, c] = real[:, c] & ~blocked & (chosen.sum(1) < LINKS)
     rank = np.argsort(np.where(chosen, 0, np.where(real, 1, 2)), axis=1, kind="stable")[:, :LINKS]
-    return np.where(np.take_along_axis(real, rank, 1), np.take_along_axis(near, rank, 1), -1)
+    links = np.full((len(near), LINKS), -1, np.int64)
+    links[:, : rank.shape[1]] = np.where(np.take_along_axis(real, rank, 1), np.take_along_axis(near, rank, 1), -1)
+    return links
 
 
 def _descend(points: np.ndarray, upper: list[np.ndarray], asked: np.ndarray) -> np.ndarray:
