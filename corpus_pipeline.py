@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natscope.llm import credentials, packing, parity_join, quality, suffix_index
-from natscope.llm.tables import stored
+from natscope.llm.tables import small_batches, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the ``labels`` table, rejects."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     network = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
     return docs.where(quality.score(network, F.col("text")) >= quality.ACCEPT)
@@ -23,6 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the first in the table; ids may be missing or repeated."""
+    small_batches(spark)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
     groups = parity_join.near_copies(rows.select("row", F.col("doc.text").alias("text")), "row")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
@@ -31,6 +33,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts. Every document stays, if need be with an empty text."""
+    small_batches(spark)
     cut = suffix_index.remove_repeats(docs).select("doc.*", suffix_index.readable("kept").alias("__kept"), "n_removed")
     text = F.when(F.col("n_removed") > 0, F.col("__kept")).otherwise(F.col("text"))
     return _with_text(cut.select(*docs.columns, text.alias("__text")), docs.columns)
@@ -38,11 +41,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def without_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by their kind."""
+    small_batches(spark)
     return _with_text(docs.withColumn("__text", credentials.redacted("text")), docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the documents into training sequences: one row per piece, with its token ids."""
+    small_batches(spark)
     return packing.pack(docs)
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from natscope.llm import (credentials, language, packing, parity_join, pieces, quality, shard_table, small_world,
                           suffix_index, vector_approximation)
+from natscope.llm.tables import small_batches
 
 SHARDS = tuple(f"shard-{i:03}" for i in range(100))
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -43,7 +43,8 @@ def walk(points: np.ndarray, links: np.ndarray, asked: np.ndarray, entry: np.nda
         ready[rows, pick] = -np.inf
         near = links[found[rows, pick]]
         new = (near >= 0) & ~seen[rows[:, None], near]
-        seen[rows[:, None], near] |= new
+        row, place = np.nonzero(new)
+        seen[rows[row], near[row, place]] = True
         value = np.matmul(points[near], asked[rows][:, :, None])[:, :, 0]
         value[~new] = -np.inf
         every = np.concatenate([score[rows], value], 1)
