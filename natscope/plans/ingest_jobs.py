@@ -9,7 +9,7 @@ from natscope.functions.ipv4 import decode_ipv4 as decode_ipv4_expr
 from natscope.functions.ipv4 import encode_ipv4 as encode_ipv4_expr
 from natscope.operators import parsing, syslog
 from natscope.plans.defaults import TZ, Tables
-from natscope.plans.ingest import IngestTargets, ingest_lines
+from natscope.plans.ingest import IngestTargets, ingest_lines, lines_fingerprint
 from natscope.plans.ingest import ingest_stats as ingest_stats_op
 from natscope.session import work_dir
 from natscope.sources.store import FlowStore
@@ -77,13 +77,6 @@ def ingest_batch(spark: SparkSession, tables_dir: str, noise=parsing.DEFAULT_NOI
     return FlowStore(spark, targets.flows).read()
 
 
-def lines_fingerprint(lines: DataFrame) -> str:
-    """A name for a set of landed lines, the same in whatever order they are read."""
-    row = F.xxhash64(*[F.col(c) for c in lines.columns])
-    found = lines.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
-    return "-".join(f"{(x or 0) & (1 << 64) - 1:x}" for x in found)
-
-
 def encode_ipv4(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every address filter typed into a search request, as its 32-bit number."""
     req = Tables(spark, tables_dir).search_requests

@@ -1,27 +1,34 @@
 """The day-partitioned Parquet flow store and its maintenance jobs.
 
-Layout: ``<root>/log_date=<day>/batch=<writer>-<batch>/part-*.parquet``.
-
-* Appends are idempotent: a batch is written with dynamic partition overwrite,
-  so replaying batch ``b`` of writer ``w`` replaces exactly the
-  ``(day, w-b)`` directories it wrote before and never doubles rows, while a
-  new batch id adds new directories.
+Layout: ``<root>/by=<writer>-<batch>/run=<run>/log_date=<day>/part-*.parquet``.
+
+* Every write goes to folders of its own. A small numbered file under
+  ``<root>/live`` names the day folders that make up the store, and the newest
+  such file counts. Publishing the next one switches to a new state in one step:
+  readers see all of a write or nothing, and a crash leaves the store as it was.
+* A batch replayed under its id takes the place of all rows it wrote before, on
+  every day. Rows keep the name of their batch when days are rewritten, so this
+  also holds after compaction and re-filing. A day that was rebuilt from its
+  source, or expired, stands for the batches it held: replays add nothing to it.
 * Inside each file rows are range-partitioned and sorted by
   ``(nat_ip_pub, nat_port_pub, ts)``: Parquet min/max statistics then let a
   lookup of one public address and port skip almost every row group.
-* Rewriting whole days (compaction, re-filing, re-ingest, retention) writes
-  the new days completely into a hidden staging folder while the old files
-  stay readable, then swaps each day directory with two renames. Replaced day
-  directories are kept, hidden, under ``_retired-<run>`` for queries still
-  reading them; the library never deletes stored data.
+* The library never deletes stored data. :meth:`FlowStore.unused_folders` lists
+  what an operator may delete once no query reads it any more.
+
+The root must lie on a file system whose renames are atomic, as streaming
+checkpoints need it too.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from collections.abc import Iterable
+from urllib.parse import quote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -33,10 +40,13 @@ from natscope.session import checkpoint_root
 BATCH_COLUMN = "batch"
 STORE_SCHEMA = StructType(FLOW_SCHEMA.fields + [StructField(BATCH_COLUMN, StringType())])
 LOOKUP_ORDER = ["nat_ip_pub", "nat_port_pub", "ts"]
+REWRITTEN = "by=rewrite"  # no batch has this name: theirs hold a hyphen
+LISTS_PER_FOLDER = 1000
+TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def batch_tag(writer_id: str, batch_id) -> str:
-    """Directory value of one batch. The writer id keeps batch numbers of different
+    """Name of one batch. The writer id keeps batch numbers of different
     streams or backfills (each restarting at 0) from replacing each other."""
     return f"{writer_id}-{batch_id}"
 
@@ -45,7 +55,7 @@ def _as_date(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
-def _fs(spark: SparkSession, root: str):
+def file_system(spark: SparkSession, root: str):
     """The Hadoop file system of ``root`` and a path constructor."""
     jvm = spark.sparkContext._jvm
     fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -53,10 +63,8 @@ def _fs(spark: SparkSession, root: str):
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path(path))
 
 
 def stable_copy(df: DataFrame) -> DataFrame:
@@ -67,6 +75,10 @@ def stable_copy(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _day_of(folder: str) -> str:
+    return folder.rsplit("=", 1)[1]
+
+
 class FlowStore:
     """A flow store rooted at ``root`` (any Hadoop-compatible path)."""
 
@@ -75,28 +87,98 @@ class FlowStore:
         self.root = root.rstrip("/")
         self.files_per_day_hint = files_per_day_hint
 
+    # ------------------------------------------------------- live day folders
+    def _names(self, folder: str) -> list[str]:
+        fs, path = file_system(self.spark, self.root)
+        where = path(f"{self.root}/{folder}")
+        found = [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
+        return [name for name in found if not name.startswith((".", "_"))]
+
+    def _live(self) -> tuple[int, set[str]]:
+        """The number of the newest list and the day folders it names."""
+        for group in sorted(self._names("live"), reverse=True):
+            if numbers := self._names(f"live/{group}"):
+                fs, path = file_system(self.spark, self.root)
+                stream = fs.open(path(f"{self.root}/live/{group}/{max(numbers)}"))
+                try:
+                    text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                finally:
+                    stream.close()
+                return int(max(numbers)), set(text.split())
+        return 0, set()
+
+    def _switch(self, old: set[str], new: set[str]) -> None:
+        """Replace the folders ``old`` by ``new`` in one step.
+
+        If another writer was faster, its list is the new starting point; if it
+        replaced some of ``old`` itself, this write fails and changes nothing.
+        """
+        while True:
+            number, live = self._live()
+            if not old <= live:
+                raise RuntimeError("another job has rewritten the same days meanwhile; run this one again")
+            if self._publish(number + 1, live - old | new):
+                return
+
+    def _publish(self, number: int, folders: set[str]) -> bool:
+        """Write list ``number`` under its final name, unless that exists already."""
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        fs, path = file_system(self.spark, self.root)
+        group = f"{self.root}/live/{number // LISTS_PER_FOLDER:09}"
+        draft, final = (fs.makeQualified(path(f"{group}/{name}")) for name in (f".{uuid.uuid4().hex}", f"{number:012}"))
+        stream = fs.create(draft, False)
+        stream.write(bytearray("\n".join(sorted(folders)).encode()))
+        stream.close()
+        no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            hadoop.FileContext.getFileContext(draft.toUri(), sc._jsc.hadoopConfiguration()).rename(draft, final, no_overwrite)
+        except Py4JJavaError as error:
+            fs.delete(draft, False)
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def _rows(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some day folders, with the name of their batch."""
+        paths = [f"{self.root}/{f}" for f in sorted(folders)]
+        if not paths:
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        rows = self.spark.read.schema(STORE_SCHEMA).option("basePath", self.root).parquet(*paths)
+        return rows.select(*FLOW_COLUMNS, BATCH_COLUMN)
+
+    def unused_folders(self) -> list[str]:
+        """Day folders that are not part of the store: replaced, expired, or of a write that is unfinished or failed.
+
+        Delete those that are older than the longest query and write, but keep
+        their ``by=`` folders, which tell a replayed batch from a new one.
+        """
+        live = self._live()[1]
+        runs = [f"{by}/{run}" for by in self._names("") if by.startswith("by=") for run in self._names(by)]
+        return sorted(f"{self.root}/{run}/{day}" for run in runs for day in self._names(run) if f"{run}/{day}" not in live)
+
     # ------------------------------------------------------------------ read
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.root)
+        return self._live()[0] > 0
 
     def read(self) -> DataFrame:
         """Every stored row with the flow columns (an empty frame for a new store)."""
-        if not self.exists():
-            return self.spark.createDataFrame([], FLOW_SCHEMA)
-        df = self.spark.read.schema(STORE_SCHEMA).option("basePath", self.root).parquet(self.root)
-        return df.select(*FLOW_COLUMNS)
+        return self._rows(self._live()[1]).select(*FLOW_COLUMNS)
 
     def read_range(self, start_date, end_date) -> DataFrame:
-        """Rows filed under days ``start_date..end_date`` inclusive; the predicate
-        is on the partition column, so other days are never listed or read."""
-        return flow_range_scan(self.read(), start_date, end_date)
+        """Rows filed under days ``start_date..end_date`` inclusive; other days
+        are never listed or read."""
+        first, last = _as_date(start_date).isoformat(), _as_date(end_date).isoformat()
+        folders = {f for f in self._live()[1] if first <= _day_of(f) <= last}
+        return flow_range_scan(self._rows(folders).select(*FLOW_COLUMNS), start_date, end_date)
 
     def search(self, start, end, filters=None, limit: int | None = 1000, tz: str = "UTC",
                max_filing_lag_days: int = 0) -> DataFrame:
         """Forensic search on this store, pruning day partitions.
 
         A store written by the ingest (or re-filed) files rows by event date,
-        so only the window's days are listed and read (``max_filing_lag_days``
+        so only the window's days are read (``max_filing_lag_days``
         widens that for stores filed later than the event). With ``limit``
         None, all matches come back unformatted.
         """
@@ -107,94 +189,122 @@ class FlowStore:
         return search_ops.forensic_search(self.read(), start, end, filters, limit, tz, max_filing_lag_days)
 
     # ----------------------------------------------------------------- write
-    def _laid_out(self, flows: DataFrame, tag: str) -> DataFrame:
-        rows = flows.select(*FLOW_COLUMNS).withColumn(BATCH_COLUMN, F.lit(tag))
+    def _write(self, rows: DataFrame, home: str) -> set[str]:
+        """Write rows (with their batch) under ``home``; returns the day folders made."""
         if self.files_per_day_hint:
             rows = rows.repartitionByRange(self.files_per_day_hint, "log_date", *LOOKUP_ORDER)
         else:
             rows = rows.repartitionByRange("log_date", *LOOKUP_ORDER)
-        return rows.sortWithinPartitions("log_date", *LOOKUP_ORDER)
+        # The default type has no min/max statistics, by which searches skip row groups.
+        conf = rows.sparkSession.conf
+        before = conf.get(TIMESTAMP_TYPE)
+        conf.set(TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+        try:
+            (
+                rows.sortWithinPartitions("log_date", *LOOKUP_ORDER)
+                .write.option("parquet.bloom.filter.enabled#src_ip_priv", "true")
+                .option("parquet.bloom.filter.enabled#dst_ip", "true")
+                .partitionBy("log_date")
+                .parquet(f"{self.root}/{home}")
+            )
+        finally:
+            conf.set(TIMESTAMP_TYPE, before)
+        return {f"{home}/{day}" for day in self._names(home)}
 
     def write_batch(self, flows: DataFrame, batch_id, writer_id: str = "batch") -> str:
-        """Append ``flows`` as batch ``batch_id`` of ``writer_id``; a replay replaces it."""
+        """Append ``flows`` as batch ``batch_id`` of ``writer_id``; a replay replaces all that the batch wrote before."""
         tag = batch_tag(writer_id, batch_id)
-        (
-            self._laid_out(flows, tag)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("parquet.bloom.filter.enabled#src_ip_priv", "true")
-            .option("parquet.bloom.filter.enabled#dst_ip", "true")
-            .partitionBy("log_date", BATCH_COLUMN)
-            .parquet(self.root)
-        )
+        mine = f"by={quote(tag, safe='')}"
+        rows = flows.select(*FLOW_COLUMNS)
+        old, new = set(), set()
+        if _path_exists(self.spark, f"{self.root}/{mine}"):
+            live = self._live()[1]
+            old = {f for f in live if f.startswith(f"{mine}/")}
+            known = self._batches_of(live).where(F.col(BATCH_COLUMN) == tag).collect()  # a few per day
+            settled = [F.lit(_as_date(_day_of(r.folder))) for r in known if r.rebuilt]
+            rows = rows.where(~F.col("log_date").isin(settled))
+            if mixed := {r.folder for r in known if not r.rebuilt}:
+                others = self._rows(mixed).where(F.col(BATCH_COLUMN) != tag)
+                new = self._rewrite(others, mixed, {_day_of(f) for f in mixed}, rebuilt=False)
+                old |= mixed
+        new |= self._write(rows.withColumn(BATCH_COLUMN, F.lit(tag)), f"{mine}/run={uuid.uuid4().hex[:12]}")
+        self._switch(old, new)
         return tag
 
     # ------------------------------------------------------- day rewrites
-    def replace_days(self, rows: DataFrame, days: Iterable, tag: str) -> list[dt.date]:
+    def _batches_of(self, folders: Iterable[str]) -> DataFrame:
+        """``folder, batch, rebuilt``: the batches in each rewritten day folder, or (``rebuilt``) that it stands for."""
+        folders = [f for f in folders if f.startswith(f"{REWRITTEN}/")]
+        runs = {f.split("/")[1] for f in folders}
+        schema = f"folder STRING, {BATCH_COLUMN} STRING, rebuilt BOOLEAN"
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.root}/rewritten/{run[len('run='):]}" for run in sorted(runs)]
+        return self.spark.read.schema(schema).parquet(*paths).where(F.col("folder").isin(folders))
+
+    def _rewrite(self, rows: DataFrame, old: set[str], days: set[str], rebuilt: bool) -> set[str]:
+        """Write the new content of ``days``, now held by the folders ``old``, and which batches it covers."""
+        run = uuid.uuid4().hex[:12]
+        home = f"{REWRITTEN}/run={run}"
+        new = {f"{home}/log_date={d}" for d in days}
+        self._write(rows, home)
+        fs, path = file_system(self.spark, self.root)
+        for folder in new:  # a day without rows has a folder too
+            fs.mkdirs(path(f"{self.root}/{folder}"))
+
+        def folder_of(day):
+            return F.concat(F.lit(f"{home}/log_date="), day).alias("folder")
+
+        held = self._rows(old if rebuilt else new).select(
+            folder_of(F.col("log_date").cast("string")), BATCH_COLUMN, F.lit(rebuilt).alias("rebuilt"))
+        earlier = self._batches_of(old).where("rebuilt").select(
+            folder_of(F.substring_index("folder", "=", -1)), BATCH_COLUMN, "rebuilt")
+        held.union(earlier).distinct().write.parquet(f"{self.root}/rewritten/{run}")
+        return new
+
+    def _replace(self, rows: DataFrame, days: Iterable, rebuilt: bool) -> list[dt.date]:
+        days = sorted({_as_date(d) for d in days})
+        if days:
+            names = {d.isoformat() for d in days}
+            old = {f for f in self._live()[1] if _day_of(f) in names}
+            wanted = rows.where(F.col("log_date").isin([F.lit(d) for d in days]))
+            self._switch(old, self._rewrite(wanted, old, names, rebuilt))
+        return days
+
+    def replace_days(self, rows: DataFrame, days: Iterable) -> list[dt.date]:
         """Make each day in ``days`` hold exactly the rows of ``rows`` filed under
         it (none: the day ends empty). Other days are untouched.
 
-        The new days are written completely into a hidden staging folder (names
-        starting with ``_`` are invisible to readers) while the old files stay
-        readable; each day is then swapped with two directory renames. Old day
-        directories are kept, hidden, under ``_retired-<run>`` so queries that
-        listed them before the swap can finish; removing retired folders after
-        a grace period is an operator task. Returns the days swapped.
+        The new rows stand for every batch the days held, so replaying one of
+        those adds nothing to them. Returns the days, which all switch at once.
         """
-        days = sorted({_as_date(d) for d in days})
-        if not days:
-            return []
-        run = uuid.uuid4().hex[:12]
-        staging = f"{self.root}/_staging-{run}"
-        wanted = rows.select(*FLOW_COLUMNS).where(F.col("log_date").isin([F.lit(d) for d in days]))
-        self._laid_out(wanted, f"{tag}-{run}").write.partitionBy("log_date", BATCH_COLUMN).parquet(staging)
-        fs, path = _fs(self.spark, self.root)
-        retired = f"{self.root}/_retired-{run}"
-        fs.mkdirs(path(retired))
-        for d in days:
-            day_name = f"log_date={d.isoformat()}"
-            old_day, new_day = path(f"{self.root}/{day_name}"), path(f"{staging}/{day_name}")
-            if fs.exists(old_day) and not fs.rename(old_day, path(f"{retired}/{day_name}")):
-                raise RuntimeError(f"could not retire {old_day}")
-            if fs.exists(new_day) and not fs.rename(new_day, old_day):
-                raise RuntimeError(f"could not move the new rows of {d} into place")
-        fs.delete(path(staging), True)
-        return days
+        return self._replace(rows.select(*FLOW_COLUMNS).withColumn(BATCH_COLUMN, F.lit("rebuilt")), days, rebuilt=True)
+
+    def _compact(self, days: list[dt.date]) -> None:
+        names = {d.isoformat() for d in days}
+        self._replace(self._rows({f for f in self._live()[1] if _day_of(f) in names}), days, rebuilt=False)
 
     def compact_day(self, d) -> bool:
-        """Rewrite day ``d`` as one batch of large, lookup-sorted files; rows
+        """Rewrite day ``d`` as one folder of large, lookup-sorted files; rows
         unchanged. Returns False when the day has no rows."""
         d = _as_date(d)
-        day_rows = self.read().where(F.col("log_date") == F.lit(d))
-        if day_rows.isEmpty():
+        if self.read_range(d, d).isEmpty():
             return False
-        self.replace_days(day_rows, [d], "compact")
+        self._compact([d])
         return True
 
     def batch_counts(self) -> dict[dt.date, int]:
-        """Batch directories per stored day, from a directory listing (no data read)."""
-        fs, path = _fs(self.spark, self.root)
-        if not fs.exists(path(self.root)):
-            return {}
-        counts = {}
-        for day_dir in fs.listStatus(path(self.root)):
-            name = day_dir.getPath().getName()
-            if not day_dir.isDirectory() or not name.startswith("log_date="):
-                continue
-            batches = [b for b in fs.listStatus(day_dir.getPath())
-                       if b.isDirectory() and b.getPath().getName().startswith(f"{BATCH_COLUMN}=")]
-            counts[dt.date.fromisoformat(name[len("log_date="):])] = len(batches)
-        return counts
+        """Folders per stored day (no data read)."""
+        return {_as_date(d): n for d, n in Counter(map(_day_of, self._live()[1])).items()}
 
     def compact_closed_days(self, before, min_batches: int = 2) -> list[dt.date]:
         """Compact every day before ``before`` that has at least ``min_batches``
-        batch directories (a streamed day has one per micro-batch), in one
-        staged write. Returns the days compacted."""
+        folders (a streamed day has one per micro-batch), in one write. Returns
+        the days compacted."""
         before = _as_date(before)
         days = sorted(d for d, n in self.batch_counts().items() if d < before and n >= min_batches)
         if days:
-            rows = self.read().where(F.col("log_date").isin([F.lit(d) for d in days]))
-            self.replace_days(rows, days, "compact")
+            self._compact(days)
         return days
 
     def refile_by_event_date(self, tz: str = "UTC") -> list[dt.date]:
@@ -202,23 +312,20 @@ class FlowStore:
 
         Only days that lose or gain rows are rewritten; returns those days.
         """
-        stored = self.read()
+        stored = self._rows(self._live()[1])
         event_day = local_date(F.col("ts"), tz)
         moved = stored.where(F.col("log_date") != event_day)
         affected_rows = moved.select(F.col("log_date").alias("d")).union(moved.select(event_day.alias("d")))
         days = [r.d for r in affected_rows.distinct().collect()]
         if not days:
             return []
-        day_lits = [F.lit(d) for d in days]
-        rows = stored.where(F.col("log_date").isin(day_lits) | event_day.isin(day_lits)).withColumn(
-            "log_date", event_day
-        )
-        return self.replace_days(rows, days, "refile")
+        # Rows of other days that belong to these would have made their own day an affected one.
+        rows = stored.where(F.col("log_date").isin([F.lit(d) for d in days])).withColumn("log_date", event_day)
+        return self._replace(rows, days, rebuilt=False)
 
     def expire_days(self, days: Iterable) -> None:
-        """Remove whole days from the store."""
-        empty = self.spark.createDataFrame([], FLOW_SCHEMA)
-        self.replace_days(empty, days, "expired")
+        """Take whole days out of the store, for good: replayed batches do not bring them back."""
+        self.replace_days(self.spark.createDataFrame([], FLOW_SCHEMA), days)
 
 
 def flow_range_scan(flows: DataFrame, start_date, end_date) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import io
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from natscope.sources.sinks import AuditTable, export_csv
@@ -48,10 +49,8 @@ def test_compaction_keeps_rows_and_other_days(spark, tmp_path):
     before = rows_of(store.read().collect())
     store.compact_day("2026-01-05")
     assert rows_of(store.read().collect()) == before
-    day_dirs = glob.glob(str(tmp_path / "store" / "log_date=2026-01-05" / "batch=*"))
-    assert len(day_dirs) == 1
-    assert not glob.glob(str(tmp_path / "store" / "_staging-*"))
-    assert glob.glob(str(tmp_path / "store" / "_retired-*" / "log_date=2026-01-05"))
+    assert store.batch_counts()[dt.date(2026, 1, 5)] == 1
+    assert len(store.unused_folders()) == 2
     assert store.compact_day("2030-01-01") is False
 
 
@@ -176,3 +175,83 @@ def test_compact_closed_days(spark, tmp_path):
     assert all(after[d] == 1 for d in done)
     assert all(after[d] == counts[d] for d in counts if d not in done)
     assert rows_of(store.read().collect()) == before
+
+
+def test_replays_after_rewrites_change_nothing(spark, tmp_path):
+    flows = flows_of(spark)
+    day, other = dt.date(2026, 1, 5), dt.date(2026, 1, 4)
+    part = flows.where(F.col("log_date").isin(F.lit(day), F.lit(other)))
+    store = FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows, 0, "w")
+    store.write_batch(part, 1, "w")
+    before = rows_of(store.read().collect())
+    store.compact_day(day)
+    store.write_batch(part, 1, "w")
+    assert rows_of(store.read().collect()) == before
+    store.compact_closed_days("2026-02-01")
+    store.refile_by_event_date()
+    refiled = store.read().count()
+    store.write_batch(part, 1, "w")
+    assert store.read().count() == refiled == len(before)
+    # A rebuilt day stands for the batches it held, also after a compaction.
+    rebuilt = flows.where(F.col("log_date") == F.lit(day)).limit(3)
+    store.replace_days(rebuilt, [day])
+    store.compact_day(day)
+    store.write_batch(part, 1, "w")
+    assert store.read_range(day, day).count() == 3
+    store.expire_days([other])
+    store.write_batch(part, 1, "w")
+    assert store.read_range(other, other).count() == 0
+
+
+def test_a_replay_with_fewer_days_leaves_no_old_rows(spark, tmp_path):
+    flows = flows_of(spark)
+    one_day = flows.where(F.col("log_date") == F.lit(dt.date(2026, 1, 5)))
+    store = FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows, 0, "w")
+    store.compact_day("2026-01-04")
+    store.write_batch(one_day, 0, "w")
+    assert rows_of(store.read().collect()) == rows_of(one_day.collect())
+
+
+def test_a_failed_switch_leaves_the_store_as_it_was(spark, tmp_path, monkeypatch):
+    flows = flows_of(spark)
+    store = FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows, 0, "w")
+
+    def crash(*_):
+        raise OSError("lost")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "_publish", crash)
+        for change in (lambda: store.compact_day("2026-01-05"), lambda: store.write_batch(flows, 1, "w")):
+            with pytest.raises(OSError):
+                change()
+    assert rows_of(store.read().collect()) == rows_of(flows.collect())
+    store.write_batch(flows, 1, "w")
+    assert store.read().count() == 2 * flows.count()
+
+
+def test_a_faster_writer_is_not_overwritten(spark, tmp_path):
+    store = FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows_of(spark), 0, "w")
+    number, live = store._live()
+    assert store._publish(number, set()) is False
+    assert store._live() == (number, live)
+    with pytest.raises(RuntimeError):
+        store._switch({"by=w-0/run=gone/log_date=2026-01-05"}, set())
+
+
+def test_written_times_have_statistics(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    try:
+        FlowStore(spark, str(tmp_path / "store")).write_batch(flows_of(spark), 0, "w")
+        assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+    finally:
+        spark.conf.set("spark.sql.parquet.outputTimestampType", before)
+    group = pq.ParquetFile(next((tmp_path / "store").rglob("*.parquet"))).metadata.row_group(0)
+    times = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "ts")
+    assert times.statistics.has_min_max
