@@ -99,7 +99,11 @@ def encode_flows(flows: DataFrame, dims: DataFrame) -> DataFrame:
 
     Left joins keep every flow row, repeats included.
     """
-    d = _existing(dims)
+    # Once cached and counted, the dictionary has a size that Spark knows and can
+    # broadcast by. An estimate from the flows it was built of would be far too large,
+    # and shuffling all flows by a protocol or state that most of them share is slow.
+    d = _existing(dims).cache()
+    d.count()
     out = flows
     for column, kind, prefix in (
         ("interface_in", KIND_INTERFACE, "_ii"),

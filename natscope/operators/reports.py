@@ -123,36 +123,24 @@ def daily_report(flows: DataFrame, asn_ranges: DataFrame, start_date, end_date,
     ).select("log_date", "e.section", "e.knum", "e.kstr")
     counts = expanded.groupBy("log_date", "section", "knum", "kstr").count()
 
-    by_count = Window.partitionBy("log_date", "section").orderBy(
-        F.col("count").desc(), F.col("knum").asc_nulls_last(), F.col("kstr").asc_nulls_last()
+    # One ranking for all sections: hours in order, the others by count. No section
+    # needs more than its 24 hours or k rows, so Spark cuts before it shuffles.
+    is_timeline, is_destination = F.col("section") == "timeline", F.col("section") == "destinations"
+    order = [F.when(~is_timeline, F.col("count")).desc(), F.col("knum").asc_nulls_last(), F.col("kstr").asc_nulls_last()]
+    ranked = (
+        counts.withColumn("rank", F.row_number().over(Window.partitionBy("log_date", "section").orderBy(*order)))
+        .where(F.col("rank") <= max(k, 24))
+        .where(is_timeline | (F.col("rank") <= k))
+        .withColumn("destination", F.when(is_destination, F.col("knum")))
     )
-    ranked_top = (
-        counts.where(F.col("section") != "timeline")
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= k)
-    )
-    by_hour = Window.partitionBy("log_date", "section").orderBy("knum")
-    timeline = counts.where(F.col("section") == "timeline").withColumn(
-        "rank", F.row_number().over(by_hour)
-    )
-    ranked = ranked_top.unionByName(timeline)
-
     key = (
-        F.when(F.col("section") == "timeline", F.format_string("%02d:00", F.col("knum")))
+        F.when(is_timeline, F.format_string("%02d:00", F.col("knum")))
         .when(F.col("knum").isNotNull(), decode_ipv4(F.col("knum")))
         .otherwise(F.col("kstr"))
     )
-    # Only the (at most k per day) destination rows are enriched.
-    dest = ranked.where(F.col("section") == "destinations")
-    others = ranked.where(F.col("section") != "destinations")
-    dest_enriched = asn_lookup(dest, validated_catalogue(asn_ranges), "knum", labels)
-    null_label = F.lit(None).cast("string")
-    others_out = others.select(
-        "log_date", "section", F.col("rank").cast("int").alias("rank"), key.alias("key"),
-        "count", null_label.alias("asn"), null_label.alias("org"), null_label.alias("country"),
-    )
-    dest_out = dest_enriched.select(
-        "log_date", "section", F.col("rank").cast("int").alias("rank"), key.alias("key"),
-        "count", "asn", "org", "country",
+    # Only these few rows are looked up in the catalogue.
+    looked_up = asn_lookup(ranked, validated_catalogue(asn_ranges), "destination", labels)
+    return looked_up.select(
+        "log_date", "section", F.col("rank").cast("int").alias("rank"), key.alias("key"), "count",
+        *[F.when(is_destination, F.col(c)).alias(c) for c in ("asn", "org", "country")],
     )
-    return others_out.unionByName(dest_out)

@@ -126,3 +126,11 @@ def test_packaged_bulk_search_writes_rejections_and_audit(spark, tmp_path):
         & ~F.col("request_id").isin([r.request_id for r in rejected])
     ).count()
     assert len(audit) == attributed_valid
+
+
+def test_bulk_search_with_a_small_limit_shows_the_newest(spark):
+    """Looking back only as far as the limit needs gives the first rows of the full answers."""
+    tables = str(data_root() / "sf0.01")
+    flows, requests = (read_table(spark, tables, t) for t in ("flow_records", "search_requests"))
+    full = bulk.bulk_search(flows, requests, limit=1_000_000).rows
+    assert rows_of(bulk.bulk_search(flows, requests, limit=3).rows.collect()) == rows_of(full.where("rank <= 3").collect())
