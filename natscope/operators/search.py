@@ -191,12 +191,28 @@ def search_newest(flows: DataFrame, n: int = DEFAULT_LIMIT) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())))
 
 
+def _minutes_of_page(matches: DataFrame, offset: int, per_page: int) -> tuple[DataFrame, int]:
+    """The matches of the minutes that hold a page, and how many newer ones that leaves out."""
+    minutes = matches.groupBy(F.expr("unix_micros(ts) div 60000000").alias("minute")).count()
+    # One row per minute of the search window reaches this window function.
+    newer = F.sum("count").over(Window.orderBy(F.col("minute").desc())) - F.col("count")
+    on_page = (F.col("newer") < offset + per_page) & (F.col("newer") + F.col("count") > offset)
+    found = minutes.withColumn("newer", newer).where(on_page).agg(
+        F.min("minute").alias("first"), F.max("minute").alias("last"), F.min("newer").alias("newer")).first()
+    if found.first is None:
+        return matches.where(F.lit(False)), offset
+    first, end = (F.timestamp_micros(F.lit(m * 60_000_000)) for m in (found.first, found.last + 1))
+    return matches.where((F.col("ts") >= first) & (F.col("ts") < end)), found.newer
+
+
 def search_page(flows: DataFrame, start, end, filters: FlowFilters | None = None,
                 page: int = 1, per_page: int = DEFAULT_PER_PAGE, tz: str = "UTC",
                 max_filing_lag_days: int | None = None) -> DataFrame:
     """One 1-based page of the full ordered result, with each row's ``position``.
 
-    Every page is reachable; a page past the end is empty.
+    Every page is reachable; a page past the end is empty. For later pages the
+    matches are counted by minute first, so that only the minutes around the page
+    are sorted and not all matches before it.
     """
     if page < 1:
         raise SearchError(f"page must be 1 or more, got {page}")
@@ -204,7 +220,10 @@ def search_page(flows: DataFrame, start, end, filters: FlowFilters | None = None
         raise SearchError(f"per_page must be 1 or more, got {per_page}")
     offset = (page - 1) * per_page
     matches = match_flows(flows, start, end, filters, tz, max_filing_lag_days)
-    rows = matches.orderBy(*newest_first()).offset(offset).limit(per_page)
+    skipped = 0
+    if page > 1:
+        matches, skipped = _minutes_of_page(matches, offset, per_page)
+    rows = matches.orderBy(*newest_first()).offset(offset - skipped).limit(per_page)
     # At most per_page rows reach this window.
     positioned = rows.withColumn(
         "position", F.row_number().over(Window.orderBy(*newest_first())).cast("long") + offset

@@ -134,3 +134,21 @@ def test_bulk_search_with_a_small_limit_shows_the_newest(spark):
     flows, requests = (read_table(spark, tables, t) for t in ("flow_records", "search_requests"))
     full = bulk.bulk_search(flows, requests, limit=1_000_000).rows
     assert rows_of(bulk.bulk_search(flows, requests, limit=3).rows.collect()) == rows_of(full.where("rank <= 3").collect())
+
+
+def test_pages_of_a_written_store(spark, flows):
+    from natscope.plans.search_jobs import search_ingested_store
+
+    tables = str(data_root() / "sf0.001")
+    first = search_ingested_store(spark, tables, per_page=7).collect()
+    assert [r.position for r in first] == list(range(1, 8))
+    total, pages = first[0].total_count, first[0].total_pages
+    last = search_ingested_store(spark, tables, page=pages, per_page=7).collect()
+    assert last[-1].position == total and -(-total // 7) == pages
+    # Every page of a plain search, end to end, is the whole ordered result.
+    window = (dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 5, 1))
+    count = search.search_total(flows, *window).first().total_count
+    whole = search.search_page(flows, *window, per_page=count).collect()
+    size = -(-count // 3)
+    parts = [r for p in (1, 2, 3, 4) for r in search.search_page(flows, *window, page=p, per_page=size).collect()]
+    assert sorted(parts, key=lambda r: r.position) == sorted(whole, key=lambda r: r.position)
