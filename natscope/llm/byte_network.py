@@ -49,6 +49,19 @@ class ByteNetwork:
             out.append(np.maximum(pooled, 0) @ self.out + self.out_bias)
         return np.concatenate(out)
 
+    def chances(self, texts: list[bytes], size: int) -> np.ndarray:
+        """The class probabilities of each text, averaged over its windows. Short texts go through the network together."""
+        out, some, held = [np.zeros((0, len(self.out_bias)))], [], 0
+        for i, text in enumerate(texts, 1):
+            some.append(windows(text, size))
+            held += len(text)
+            if held >= AT_ONCE or i == len(texts):
+                counts = np.array([len(w) for w in some])
+                sums = np.add.reduceat(softmax(self.logits(np.concatenate(some))), np.cumsum(counts) - counts)
+                out.append(sums / counts[:, None])
+                some, held = [], 0
+        return np.concatenate(out)
+
     def train(self, texts: np.ndarray, labels: np.ndarray, steps: int = 2_000, batch: int = 64, seed: int = 1) -> ByteNetwork:
         """Adam on the cross entropy of the windows' labels, for ``steps`` batches however many windows there are."""
         rng = np.random.default_rng(seed)

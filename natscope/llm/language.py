@@ -38,14 +38,13 @@ def identify(docs: DataFrame, model: tuple[list[str], ByteNetwork | None], id_co
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            out = []
-            for text in frame.text:
-                if network is None or not text or not any(map(str.isalpha, text)):
-                    out.append((UNKNOWN, 0.0))
-                    continue
-                chance = softmax(network.logits(windows(text.encode("utf-8", "replace"), WINDOW))).mean(0)
-                out.append((names[chance.argmax()], min(1.0, float(chance.max()))))
-            yield pd.DataFrame({"doc_id": frame.doc_id, "lang_pred": [x[0] for x in out], "score": [x[1] for x in out]})
+            out = pd.DataFrame({"doc_id": frame.doc_id, "lang_pred": UNKNOWN, "score": 0.0})
+            known = np.array([network is not None and bool(t) and any(map(str.isalpha, t)) for t in frame.text], bool)
+            if known.any():
+                chance = network.chances([t.encode("utf-8", "replace") for t in frame.text[known]], WINDOW)
+                out.loc[known, "lang_pred"] = [names[i] for i in chance.argmax(1)]
+                out.loc[known, "score"] = np.minimum(1.0, chance.max(1))
+            yield out
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
