@@ -142,57 +142,38 @@ def subscriber_sessions(flows: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP
 
     Two levels, so no binding -- however busy -- is sorted in one task:
 
-    1. gaps are found inside (binding, time bucket) windows, giving each row a
-       session number local to its bucket;
-    2. one summary row per (binding, bucket) -- first and last flow, number of
-       local sessions -- is ranked per binding; a bucket whose first flow is
-       within the gap of the previous bucket's last flow continues that
-       session, and running sums turn local numbers into binding-wide ones.
+    1. gaps are found inside (binding, time bucket) windows, and each bucket's
+       flows are reduced to one row per session they form there;
+    2. those rows are put in order per binding, and neighbours within the gap
+       of each other become one session. At most one such row per gap length
+       exists, whatever the number of flows.
 
     The result equals a single ordered pass over each binding. Untranslated
     rows are left out.
     """
     key = ["nat_ip_pub", "nat_port_pub", "src_ip_priv"]
     gap = gap_seconds * 1_000_000
-    translated = flows.where(
+    rows = flows.where(
         F.col("nat_ip_pub").isNotNull() & F.col("nat_port_pub").isNotNull() & (F.col("nat_port_pub") != 0)
-    ).select(*key, "ts", F.unix_micros("ts").alias("_us"))
-    rows = translated.withColumn("_bucket", F.floor(F.col("_us") / (bucket_seconds * 1_000_000)))
-
-    in_bucket = Window.partitionBy(*key, "_bucket").orderBy("_us")
-    previous = F.lag("_us").over(in_bucket)
-    flagged = rows.withColumn(
-        "_new", F.when(previous.isNull() | (F.col("_us") - previous > gap), 1).otherwise(0)
-    )
-    local = flagged.withColumn(
-        "_local", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    per_bucket = local.groupBy(*key, "_bucket").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_local").alias("_count")
-    )
-    by_bucket = Window.partitionBy(*key).orderBy("_bucket")
-    continues = F.when(
-        F.col("_first") - F.lag("_last").over(by_bucket) <= gap, 1
-    ).otherwise(0)
-    offsets = per_bucket.withColumn("_cont", continues).withColumn(
-        "_offset",
-        F.coalesce(F.sum("_count").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        - F.sum("_cont").over(by_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).select(*key, "_bucket", "_offset")
-
-    numbered = local.join(offsets, [*key, "_bucket"]).withColumn(
-        "session", (F.col("_offset") + F.col("_local")).cast("int")
-    )
-    sessions = numbered.groupBy(*key, "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("flows")
-    )
+    ).select(*key, F.unix_micros("ts").alias("first"), F.unix_micros("ts").alias("last"), F.lit(1).alias("n"))
+    rows = rows.withColumn("bucket", F.floor(F.col("first") / (bucket_seconds * 1_000_000)))
+    in_buckets = _joined_within(rows, [*key, "bucket"], gap)
+    sessions = _joined_within(in_buckets.drop("bucket", "session"), key, gap)
     return sessions.select(
         decode_ipv4(F.col("nat_ip_pub")).alias("nat_ip_pub"),
         "nat_port_pub",
         decode_ipv4(F.col("src_ip_priv")).alias("src_ip_priv"),
-        "session",
-        "session_start",
-        "session_end",
-        "flows",
+        F.col("session").cast("int").alias("session"),
+        F.timestamp_micros("first").alias("session_start"),
+        F.timestamp_micros("last").alias("session_end"),
+        F.col("n").alias("flows"),
     )
+
+
+def _joined_within(spans: DataFrame, key: list[str], gap: int) -> DataFrame:
+    """Join spans (``first``, ``last``, ``n`` flows) of a key that are at most ``gap`` apart; number the results from 1."""
+    in_order = Window.partitionBy(*key).orderBy("first", "last")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spans.withColumn("apart", apart).withColumn("session", F.sum("apart").over(so_far)).groupBy(
+        *key, "session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))

@@ -39,13 +39,13 @@ from natscope.schemas import FLOW_COLUMNS, PARSED_COLUMNS
 DEFAULT_NOISE = ["->10.10.10.10:53", "->8.8.8.8:53"]
 
 _GAP = r"[^\n]*?"
-_TIME = rf"([A-Za-z0-9_]{{3}}{WS}+[0-9]{{1,2}}{WS}+[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})"
+TIME_PATTERN = rf"([A-Za-z0-9_]{{3}}{WS}+[0-9]{{1,2}}{WS}+[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})"
 _INTERFACES = rf"in:([^\n]+?){WS}+out:([^\n]+?),"
 _PROTOCOL = rf"proto{WS}+([\p{{L}}\p{{N}}_]+)"
 _FLOW = r"([0-9.]+):([0-9]+)->([0-9.]+):([0-9]+)"
 _NAT = rf"NAT{WS}+\([^>]+->([0-9.]+):([0-9]+)\)"
 
-PLAIN_FLOW_PATTERN = _TIME + _GAP + _INTERFACES + _GAP + _PROTOCOL + _GAP + _FLOW
+PLAIN_FLOW_PATTERN = TIME_PATTERN + _GAP + _INTERFACES + _GAP + _PROTOCOL + _GAP + _FLOW
 NAT_FLOW_PATTERN = PLAIN_FLOW_PATTERN + _GAP + _NAT
 
 # Literals every match must contain; testing them first is far cheaper than

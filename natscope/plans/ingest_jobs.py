@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from natscope.functions.ipv4 import decode_ipv4 as decode_ipv4_expr
 from natscope.functions.ipv4 import encode_ipv4 as encode_ipv4_expr
-from natscope.operators import parsing, syslog
+from natscope.operators import monitoring, parsing, syslog
 from natscope.plans.defaults import TZ, Tables
 from natscope.plans.ingest import IngestTargets, ingest_lines, lines_fingerprint
 from natscope.plans.ingest import ingest_stats as ingest_stats_op
@@ -114,3 +114,9 @@ def quarantine_report(spark: SparkSession, tables_dir: str, noise=parsing.DEFAUL
     """Rejected lines per landing day and failure reason."""
     classified = parsing.classify(raw_log_scan(spark, tables_dir), noise, tz)
     return parsing.quarantine_report(classified, tz)
+
+
+def router_log_gaps(spark: SparkSession, tables_dir: str,
+                    min_gap_seconds: int = monitoring.DEFAULT_MIN_GAP_SECONDS, tz: str = TZ) -> DataFrame:
+    """Periods in which a router delivered no logs."""
+    return monitoring.router_log_gaps(Tables(spark, tables_dir).raw_lines, min_gap_seconds, tz)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natscope.functions.timeutil import local_date
-from natscope.operators import analytics, enrich, reports
+from natscope.operators import analytics, enrich, monitoring, reports
 from natscope.operators.search import day_window, instant_literal
 from natscope.plans.defaults import (
     AS_OF,
@@ -99,6 +99,12 @@ def subscriber_sessions(spark: SparkSession, tables_dir: str,
     return analytics.subscriber_sessions(Tables(spark, tables_dir).flow_records, gap_seconds)
 
 
+def traffic_anomalies(spark: SparkSession, tables_dir: str, threshold: float = monitoring.DEFAULT_THRESHOLD,
+                      tz: str = TZ) -> DataFrame:
+    """Hours with unusually many or few flows for their time of day."""
+    return monitoring.traffic_anomalies(Tables(spark, tables_dir).flow_records, threshold, tz)
+
+
 # ------------------------------------------------------------ summaries
 
 def available_dates(flows: DataFrame, limit: int | None = None) -> DataFrame:
