@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natscope.llm.hashing import U64, RangeHash, mix
@@ -27,6 +27,7 @@ from natscope.llm.tables import row_key, stored
 SPAN = 200
 PREFIX = 40
 BATCHES = 2
+COMPARED = 256  # entries of one beginning that a task may compare; of more, windows are counted
 
 # A place in a text is packed into one number: the first window's start, the distance from
 # there to the listed suffix, the number of further windows, and whether the text itself has it twice.
@@ -87,8 +88,13 @@ class SuffixArrays:
 
         The result has a row for each listed suffix that is met again: ``whole``
         if all its surroundings are, ``open`` if others share only the suffix's
-        beginning, which :func:`partial_repeats` must look into. With
-        ``keep=False`` the batch is compared but not added.
+        beginning, which :func:`partial_repeats` must look into, and ``many`` if
+        more than ``COMPARED`` entries share it. With ``keep=False`` the batch is
+        compared but not added.
+
+        A beginning may occur in most texts. So entries are counted, which combines
+        before the shuffle, and the counts are written: joins of written tables split
+        a frequent beginning over many tasks.
         """
         new = texts.mapInPandas(_list, "key long, around long, row long, place long")
         if keep:
@@ -98,17 +104,14 @@ class SuffixArrays:
             everything = everything.unionByName(level.withColumn("fresh", F.lit(False)))
         if keep:
             self._merge(new)
-        same = Window.partitionBy("key")
-        ordered = same.orderBy("around")
-        before, after = F.lag("around").over(ordered), F.lead("around").over(ordered)
-        seen = everything.select(
-            "key", "row", "place", F.max("fresh").over(same).alias("fresh"),
-            (F.min("around").over(same) != F.max("around").over(same)).alias("mixed"),
-            F.coalesce(before != F.col("around"), F.lit(True)).alias("first"),
-            (F.col("place").bitwiseAND(1) == 1).alias("twice"),
-            (F.coalesce(before == F.col("around"), F.lit(False)) | F.coalesce(after == F.col("around"), F.lit(False))).alias("equal"))
-        return seen.where("fresh AND (equal OR twice OR mixed)").select(
-            "key", "row", "place", F.expr("equal OR twice").alias("whole"), F.expr("mixed AND first").alias("open"))
+        copies = F.sum(F.col("place").bitwiseAND(1) + 1)
+        keys = everything.groupBy("key").agg(copies.alias("copies"), F.max("fresh").alias("fresh"))
+        keys = stored(keys.where("fresh AND copies > 1").select("key", "copies"), "beginnings")
+        again = stored(everything.drop("fresh").join(keys, "key"), "met-again")
+        same = stored(again.groupBy("key", "around").agg(copies.alias("same"), F.min("row").alias("first")), "surroundings")
+        return again.join(same, ["key", "around"]).where("same > 1 OR copies > same").select(
+            "key", "row", "place", F.expr("same > 1").alias("whole"),
+            F.expr("copies > same AND row = first").alias("open"), (F.col("copies") > COMPARED).alias("many"))
 
     def _merge(self, level: DataFrame) -> None:
         batches = 1
@@ -120,8 +123,8 @@ class SuffixArrays:
         self.levels.append((batches, level))
 
 
-def _compare(frame: pd.DataFrame) -> pd.DataFrame:
-    """Windows that occur at least twice around equal suffixes, as places without ``ahead``."""
+def _windows(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of the surroundings: entry, distance from the first window's start, and a hash with the key."""
     length = frame.around.str.len().to_numpy()
     offset = np.concatenate([[0], np.cumsum(length)[:-1]]).astype(np.int64)
     windows = length - SPAN + 1
@@ -129,9 +132,14 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
     shift = np.arange(len(entry)) - np.repeat(np.cumsum(windows) - windows, windows)
     start = offset[entry] + shift
     code = RangeHash(np.frombuffer(b"".join(frame.around), np.uint8))(start, start + SPAN)
+    relative = (shift - (frame.place.to_numpy() >> _AHEAD & 255)[entry]).astype(U64)
+    return entry, shift, mix(code ^ mix(frame.key.to_numpy().view(U64)[entry] + relative))
+
+
+def _compare(frame: pd.DataFrame) -> pd.DataFrame:
+    """Windows that occur at least twice around equal suffixes, as places without ``ahead``."""
+    entry, shift, code = _windows(frame)
     place = frame.place.to_numpy()
-    relative = (shift - (place >> _AHEAD & 255)[entry]).astype(U64)
-    code = mix(code ^ mix(frame.key.to_numpy().view(U64)[entry] + relative))
     order = np.argsort(code, kind="stable")
     equal = code[order][1:] == code[order][:-1]
     met = np.zeros(len(code), bool)
@@ -162,14 +170,33 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _compare(pd.concat(waiting, ignore_index=True))
 
 
+def _single(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each window as a row of its own, with its place."""
+    for frame in frames:
+        if len(frame):
+            entry, shift, code = _windows(frame)
+            start = (frame.place.to_numpy() >> _START)[entry] + shift
+            yield pd.DataFrame({"code": code.view(np.int64), "row": frame.row.to_numpy()[entry], "place": start << _START})
+
+
 def partial_repeats(texts: DataFrame, matches: DataFrame) -> DataFrame:
-    """``row, place`` of windows that repeat though their suffix's whole surroundings don't."""
-    wanted = matches.where("open").select("key", "row", "place", "batch")
+    """``row, place`` of windows that repeat though their suffix's whole surroundings don't.
+
+    Where few entries share a beginning, one task compares them. Where many do, their
+    windows are counted by hash, so that no task needs all of them.
+    """
+    # An entry is compared once in each batch, but counted once in all.
+    key = F.when(F.col("many"), F.col("key")).otherwise(F.xxhash64("key", "batch"))
+    wanted = stored(matches.where("open").select(key.alias("key"), "row", "place", "many").distinct(), "open")
     start, more = F.shiftright("place", _START), F.shiftright("place", _MORE).bitwiseAND(255)
-    around = wanted.join(texts, "row").select(
-        F.xxhash64("key", "batch").alias("key"), "row", "place",
-        F.substring("text", (start + 1).cast("int"), (more + SPAN).cast("int")).alias("around"))
-    return around.repartition("key").sortWithinPartitions("key").mapInPandas(_scan, "row long, place long")
+    around = stored(wanted.join(texts, "row").select(
+        "key", "row", "place", "many",
+        F.substring("text", (start + 1).cast("int"), (more + SPAN).cast("int")).alias("around")), "around")
+    compared = (around.where("NOT many").repartition("key").sortWithinPartitions("key")
+                .mapInPandas(_scan, "row long, place long"))
+    windows = stored(around.where("many").mapInPandas(_single, "code long, row long, place long"), "windows")
+    met = stored(windows.groupBy("code").count().where("count > 1").select("code"), "met-windows")
+    return compared.unionByName(windows.join(met, "code").select("row", "place"))
 
 
 def _cut(text: pd.Series, places: pd.Series) -> pd.DataFrame:
@@ -201,8 +228,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     an empty one; texts below 200 bytes stay whole. Of fully repeated rows every
     one is cut like any other copy.
 
-    Memory: one Arrow batch of texts, and the surroundings (under 400 bytes each)
-    of the suffixes that share one beginning without being equal around it.
+    Memory: one Arrow batch of texts, or some 10 KB for each of up to ``COMPARED``
+    suffixes that share one beginning without being equal around it.
     """
     texts = docs.select(row_key(id_col, text_col).alias("row"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))

@@ -72,9 +72,8 @@ def test_large_clusters_are_compared_in_blocks(docs, monkeypatch):
     assert Counter(map(tuple, parity_join.near_copies(docs).collect())) == whole
 
 
-@pytest.mark.parametrize("batches", [1, 2, 5])
-def test_repeats_equal_a_count_of_all_strings(docs, batches):
-    data = [(row[0], (row[1] or "").encode()) for row in texts()]
+def without_repeats(data):
+    """What must remain of ``(id, bytes)``, by a count of all strings of 200 bytes."""
     seen = Counter(t[i : i + 200] for _, t in data for i in range(len(t) - 199))
     expected = Counter()
     for doc, text in data:
@@ -83,9 +82,35 @@ def test_repeats_equal_a_count_of_all_strings(docs, batches):
             if seen[text[i : i + 200]] > 1:
                 gone[i : i + 200] = b"x" * 200
         expected[doc, bytes(b for b, g in zip(text, gone) if not g), len(text), gone.count(b"x"), len(re.findall(b"x+", gone))] += 1
-    cut = suffix_index.remove_repeats(docs, batches=batches)
-    got = Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in cut.select("doc.doc_id", "kept", "n_bytes", "n_removed", "n_spans").collect())
-    assert got == expected
+    return expected
+
+
+def remaining(cut):
+    return Counter((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in cut.select("doc.doc_id", "kept", "n_bytes", "n_removed", "n_spans").collect())
+
+
+@pytest.mark.parametrize("batches", [1, 2, 5])
+def test_repeats_equal_a_count_of_all_strings(docs, batches):
+    expected = without_repeats([(row[0], (row[1] or "").encode()) for row in texts()])
+    assert remaining(suffix_index.remove_repeats(docs, batches=batches)) == expected
+
+
+def test_a_passage_in_very_many_texts_is_not_compared_in_one_task(spark, monkeypatch):
+    rng = random.Random(8)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    line, passage = some(90), some(230)
+    rows = [(i, some(rng.randint(150, 250)) + (passage if i % 2 else line) + some(rng.randint(150, 250))) for i in range(1400)]
+    scan, largest = suffix_index._scan, 256
+
+    def watched(frames):
+        frames = list(frames)
+        met = Counter(key for frame in frames for key in frame.key)
+        assert max(met.values(), default=0) <= largest
+        yield from scan(iter(frames))
+
+    monkeypatch.setattr(suffix_index, "_scan", watched)
+    cut = suffix_index.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert remaining(cut) == without_repeats([(i, text.encode()) for i, text in rows])
 
 
 def test_levels_grow_geometrically(docs):
