@@ -25,7 +25,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the first in the table; ids may be missing or repeated."""
     small_batches(spark)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    # Written once, since another scan may split the files differently and so number the rows anew.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
     groups = parity_join.near_copies(rows.select("row", F.col("doc.text").alias("text")), "row")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
     return rows.join(first, "row", "left_semi").select("doc.*")
