@@ -15,7 +15,8 @@ from natscope.llm.byte_network import windows
 def labelled_windows(rows: DataFrame, most: int, each: int, size: int, overlap: int = 0) -> tuple[np.ndarray, list]:
     """Up to ``each`` windows from each of at most ``most`` rows of ``(text, label)``, spread over the whole text.
 
-    The rows are chosen by hash, so the sample is the same in every run over the same table.
+    Rows of equal text and label count once. They are chosen by hash, so the sample is
+    the same in every run over the same table.
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -27,8 +28,9 @@ def labelled_windows(rows: DataFrame, most: int, each: int, size: int, overlap:
             yield pd.DataFrame(out, columns=["window", "label"])
 
     rows = rows.where("text IS NOT NULL AND label IS NOT NULL").select("text", F.col("label").cast("string").alias("label"))
-    part = min(1.0, most / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)) + 1).limit(most)
+    part = min(1.0, most / max(1, rows.select(F.xxhash64("text", "label")).distinct().count()))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(part * (1 << 20)) + 1).distinct()
+    chosen = chosen.orderBy(F.xxhash64("text"), "text", "label").limit(most)
     found = sorted(chosen.mapInPandas(cut, "window binary, label string").collect())
     texts = np.frombuffer(b"".join(bytes(r.window) for r in found), np.uint8).reshape(-1, size)
     return texts, [r.label for r in found]

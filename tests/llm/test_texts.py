@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from natscope.llm import credentials, packing, parity_join, pieces, quality, language, shard_table, suffix_index
+from natscope.llm import credentials, packing, parity_join, pieces, quality, language, samples, shard_table, suffix_index
 
 SCHEMA = "doc_id long, text string, key string, kept int, row long"  # names that operators use inside, too
 
@@ -185,6 +185,12 @@ def test_shards_are_even_and_stable(docs, nothing):
     assert shard_table.assign_shards(nothing, names, 1009).count() == 0
 
 
+def test_copies_of_a_text_take_one_place_in_a_sample(spark):
+    rows = [(f"text {i}", "a") for i in range(30)] + [("text 0", "a")] * 50 + [("text 0", "b")]
+    windows, labels = samples.labelled_windows(spark.createDataFrame(rows, "text string, label string"), 100, 1, 16)
+    assert len(windows) == 31 and sorted(labels) == ["a"] * 30 + ["b"]
+
+
 def test_classifiers_learn_and_accept_odd_rows(spark, docs, nothing):
     rng = random.Random(1)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(60))
