@@ -26,7 +26,7 @@ from natscope.llm.tables import row_key, stored
 
 SPAN = 200
 PREFIX = 40
-BATCHES = 2
+BATCHES = 3  # the first two are merged before the last is compared
 COMPARED = 256  # entries of one beginning that a task may compare; of more, windows are counted
 
 # A place in a text is packed into one number: the first window's start, the distance from

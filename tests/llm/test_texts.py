@@ -122,6 +122,18 @@ def test_levels_grow_geometrically(docs):
     assert sizes == [[1], [2], [2, 1], [4], [4, 1]]
 
 
+def test_removing_repeats_merges_levels(docs, monkeypatch):
+    merge, sizes = suffix_index.SuffixArrays._merge, []
+
+    def watched(arrays, level):
+        merge(arrays, level)
+        sizes.append([n for n, _ in arrays.levels])
+
+    monkeypatch.setattr(suffix_index.SuffixArrays, "_merge", watched)
+    suffix_index.remove_repeats(docs.where("doc_id < 9"))
+    assert sizes == [[1], [2]]
+
+
 def test_packing_uses_every_token_once(docs, nothing):
     from tokenizers import Tokenizer
 
