@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natscope.llm import (credentials, language, packing, parity_join, pieces, quality, shard_table, small_world,
-                          suffix_index, vector_approximation)
+                          suffix_index, vector_approximation, word_pieces)
 from natscope.llm.tables import small_batches
 
 SHARDS = tuple(f"shard-{i:03}" for i in range(100))
@@ -98,3 +98,10 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = _table(spark, tables_dir, "documents").select("doc_id", text.alias("text"), pieces.encode(text).alias("ids"))
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_ids"), F.crc32("ids").alias("ids_crc32"),
                         (pieces.decode("ids") == F.col("text")).alias("restored"))
+
+
+def word_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded by a merge vocabulary with word ends and decoded again: number of ids and digests."""
+    coded = _table(spark, tables_dir, "documents").select("doc_id", word_pieces.encode("text").alias("ids"))
+    return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(word_pieces.decode("ids"), 256).alias("decoded_sha256"))
