@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natscope.llm import (credentials, language, packing, parity_join, pieces, quality, shard_table, small_world,
-                          suffix_index, vector_approximation, word_pieces)
-from natscope.llm.tables import small_batches
+                          suffix_index, vector_approximation, vector_codes, word_pieces)
+from natscope.llm.tables import small_batches, stored
 
 SHARDS = tuple(f"shard-{i:03}" for i in range(100))
 
@@ -105,3 +105,14 @@ def word_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = _table(spark, tables_dir, "documents").select("doc_id", word_pieces.encode("text").alias("ids"))
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(word_pieces.decode("ids"), 256).alias("decoded_sha256"))
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error and the error of all vectors with its label."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.learn_codebooks(vectors)
+    coded = stored(vector_codes.compress(vectors, codebooks).select(
+        "row.vec_id", F.lower(F.hex("code")).alias("code"), "error", "row.label"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
