@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from natscope.llm import (credentials, language, packing, parity_join, pieces, quality, shard_table, small_world,
+from natscope.llm import (credentials, language, lexical_search, packing, parity_join, pieces, quality, shard_table, small_world,
                           suffix_index, vector_approximation, vector_codes, word_pieces)
 from natscope.llm.tables import small_batches, stored
 
@@ -116,3 +116,9 @@ def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    found = lexical_search.ranked(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
