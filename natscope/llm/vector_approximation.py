@@ -19,13 +19,31 @@ from natscope.llm.vectors import BLOCK, blocks, fit_width, matrix, search_blocks
 
 STEPS = 256  # integer units in 1.0
 CELLS = 16  # cells that span a block's components, in each dimension
-LARGEST = 2.0**22  # of a component in integer units; beyond, it counts as this much
+EXACT = 2.0**53  # sums of products below this are exact in doubles
+LARGEST = 2.0**100  # of a component in integer units: a score with larger ones fits no long
+LONG = (1 << 63) - 1
 BLOCK_ROWS, READ = 16_384, 64
 
 
 def whole_numbers(vectors: np.ndarray) -> np.ndarray:
-    """floor(256 * x) of every component, as doubles: their sums of products are exact below 2**53."""
-    return np.clip(np.floor(vectors * STEPS), -LARGEST, LARGEST)
+    """floor(256 * x) of every component, as doubles."""
+    return np.clip(np.floor(np.clip(vectors, -LARGEST, LARGEST) * STEPS), -LARGEST, LARGEST)
+
+
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products, in Python's whole numbers where doubles might round them."""
+    largest = np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0) * max(1, len(query))
+    if largest < EXACT:
+        return vectors @ query
+    whole = np.frompyfunc(int, 1, 1)
+    return whole(vectors) @ whole(query)
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> list[int]:
+    """Places of the highest scores, ties to the smaller id."""
+    if scores.dtype == object:
+        return sorted(range(len(ids)), key=lambda i: (-scores[i], ids[i]))[:k]
+    return np.lexsort((ids, -scores))[:k]
 
 
 def _approximate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -36,14 +54,14 @@ def _approximate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             low = exact.min(0)
             step = np.ceil((exact.max(0) - low + 1) / CELLS)
             cells = ((exact - low) // step).astype(np.uint8)
-            yield pd.DataFrame({"ids": [row.ids], "width": [row.width], "vectors": [exact.astype(np.int32).tobytes()],
+            yield pd.DataFrame({"ids": [row.ids], "width": [row.width], "vectors": [exact.tobytes()],
                                 "cells": [cells.tobytes()], "low": [low.tobytes()], "step": [step.tobytes()]})
 
 
 def _search(k: int):
     def search(shard, queries: np.ndarray, vectors: np.ndarray):
         ids, width = np.frombuffer(shard.ids, np.int64), shard.width
-        exact = np.frombuffer(shard.vectors, np.int32).reshape(-1, width)
+        exact = np.frombuffer(shard.vectors).reshape(-1, width)
         cells = np.frombuffer(shard.cells, np.uint8).reshape(-1, width)
         low, step = np.frombuffer(shard.low), np.frombuffer(shard.step)
         asked = fit_width(whole_numbers(vectors), width)
@@ -52,6 +70,8 @@ def _search(k: int):
             q, name = asked[at : at + 64], queries[at : at + 64]
             # A component of cell c is at least low + c * step and less than one step more.
             bound = (q * step) @ cells.T.astype(float) + (q @ low + np.maximum(q, 0) @ (step - 1))[:, None]
+            # Doubles may round it down by far less than this.
+            bound += (np.abs(q) @ (np.abs(low) + CELLS * step) * 1e-12)[:, None]
             order = np.argsort(-bound, axis=1)
             for i in range(len(q)):
                 best_id, best = np.empty(0, np.int64), np.empty(0)
@@ -61,10 +81,10 @@ def _search(k: int):
                         break
                     part = part[ids[part] != name[i]]
                     best_id = np.concatenate([best_id, ids[part]])
-                    best = np.concatenate([best, exact[part] @ q[i]])
-                    top = np.lexsort((best_id, -best))[:k]
+                    best = np.concatenate([best, _products(exact[part], q[i])])
+                    top = _best(best_id, best, k)
                     best_id, best = best_id[top], best[top]
-                out.append((np.full(len(best), name[i]), best_id, best.astype(np.int64)))
+                out.append((np.full(len(best), name[i]), best_id, np.array([max(~LONG, min(LONG, int(x))) for x in best], np.int64)))
         return tuple(np.concatenate(c) for c in zip(*out))
 
     return search
@@ -74,7 +94,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str
                 vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` rows of ``vectors`` with the highest inner products.
 
-    Components count as ``floor(256 * x)``, so scores are integers. A query never
+    Components count as ``floor(256 * x)``, so scores are integers, exact wherever they
+    fit a long; others count as the nearest long. A query never
     finds its own id; ties go to the smaller id; with fewer candidates, all are
     returned. Rows without an id, or with a null or empty vector or one holding a
     null or non-finite number, take no part; a repeated id counts once, with the

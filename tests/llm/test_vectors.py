@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from natscope.llm import vector_approximation
 from natscope.llm.small_world import nearest
 from natscope.llm.vector_approximation import exact_top_k
 
@@ -46,6 +47,24 @@ def test_exact_search_equals_all_pairs(table, rows):
     assert by_query(found) == all_pairs(np.floor(rows.astype(float) * 256), 50, 5)
 
 
+def test_blocks_are_merged(table, rows, monkeypatch):
+    monkeypatch.setattr(vector_approximation, "BLOCK_ROWS", 100)
+    found = exact_top_k(table, table.where("vec_id % 50 = 0"), 5).collect()
+    assert by_query(found) == all_pairs(np.floor(rows.astype(float) * 256), 50, 5)
+
+
+def test_scores_of_large_components_are_exact(spark):
+    vectors = {1: [20000.0, 1.0], 2: [30000.0, 1.0], 3: [3e6, -7.0], 4: [-2.5e6, 3e6], 5: [1e6 + 1 / 256, 1e6], 6: [0.0, 1e300]}
+    table = spark.createDataFrame([(i, v, 1) for i, v in vectors.items()], "vec_id long, embedding array<double>, score int")
+    whole = {i: [int(np.floor(x * 256)) for x in v] for i, v in vectors.items()}
+    expected = {}
+    for q, asked in whole.items():
+        scores = [(min(2**63 - 1, max(-(2**63), sum(a * b for a, b in zip(asked, v)))), i) for i, v in whole.items() if i != q]
+        expected[q] = sorted(scores, key=lambda s: (-s[0], s[1]))
+    found = by_query(exact_top_k(table, table, 5).collect())
+    assert {q: [(s, i) for i, s in near] for q, near in found.items()} == expected
+
+
 def test_small_world_finds_nearly_all(table, rows):
     found = by_query(nearest(table, table.where("vec_id % 20 = 0"), 20).collect())
     truth = all_pairs(rows.astype(float), 20, 20)
