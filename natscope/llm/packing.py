@@ -31,15 +31,16 @@ class ByteBpe:
     """Token ids of texts, as bytes of little-endian unsigned 32-bit numbers.
 
     Reads a byte-level BPE file of the ``tokenizers`` library and gives the ids
-    that library gives without special tokens, whose names in a text are ordinary
-    text. ``tiktoken`` does the merging, several times faster.
+    that library gives when it adds no special tokens of its own; where a text holds
+    the name of one, that is its id. ``tiktoken`` does the merging, several times faster.
     """
 
     def __init__(self, path: str):
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            parts = json.load(f)
+        vocabulary, special = parts["model"]["vocab"], {t["content"]: t["id"] for t in parts["added_tokens"]}
         # The file writes each byte as a visible character: itself if it is one, else one from 256 on.
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         shown = {chr(b): b for b in visible}
@@ -47,11 +48,11 @@ class ByteBpe:
         ranks = {bytes(shown[c] for c in token): i for token, i in vocabulary.items() if all(c in shown for c in token)}
         # Words as the vocabulary was made for: contractions, letters, digits, other signs, white space.
         words = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-        ranks.pop(b"<|endoftext|>", None)
-        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=words, mergeable_ranks=ranks, special_tokens={})
+        ranks = {token: i for token, i in ranks.items() if i not in special.values()}
+        self._encoding = tiktoken.Encoding("byte_bpe", pat_str=words, mergeable_ranks=ranks, special_tokens=special)
 
     def __call__(self, text: str | None) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text or ""), "<u4").tobytes()
+        return np.array(self._encoding.encode(text or "", allowed_special="all"), "<u4").tobytes()
 
 
 class LevelPacker:
