@@ -20,7 +20,10 @@ from natscope.plans.defaults import (
     summary_days,
 )
 from natscope.plans.ingest import ingest_stats as ingest_stats_op
-from natscope.sources.tables import table_path
+from natscope.session import work_dir
+from natscope.sources.store import FlowStore
+
+COUNTER_COLUMNS = ("lines_processed", "lines_inserted", "lines_filtered", "lines_failed")
 
 
 def top_protocols(spark: SparkSession, tables_dir: str, day=REPORT_DAY) -> DataFrame:
@@ -122,15 +125,6 @@ def available_dates_job(spark: SparkSession, tables_dir: str, limit: int | None
     return available_dates(Tables(spark, tables_dir).flow_records, limit)
 
 
-def _file_sizes(spark: SparkSession, flows_path: str, day_lits) -> DataFrame:
-    """Stored bytes per day: each file counted once per day it holds rows for."""
-    files = spark.read.parquet(flows_path).where(F.col("log_date").isin(day_lits)).select(
-        "log_date", F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-    ).distinct()
-    return files.groupBy("log_date").agg(F.sum("file_size").alias("bytes"))
-
-
 def counters_for_days(raw: DataFrame, days, tz: str = TZ) -> DataFrame:
     """Exact ingest counters of the given landing days, computed from raw lines.
 
@@ -148,44 +142,42 @@ def counters_for_days(raw: DataFrame, days, tz: str = TZ) -> DataFrame:
     return ingest_stats_op(wanted, tz=tz)
 
 
-def daily_summary(spark: SparkSession, flows: DataFrame, flows_path: str, counters: DataFrame,
-                  days) -> DataFrame:
+def daily_summary(store: FlowStore, counters: DataFrame, days) -> DataFrame:
     """One row per requested day: exists, stored rows, stored MiB and ingest counters.
 
-    ``counters`` holds per-day ingest counters (``ingest_date`` and the four
-    line counts): the ingest's saved counter totals, or
+    A day's size is that of its own files. ``counters`` holds per-day ingest counters
+    (``ingest_date`` and the four line counts): the ingest's saved counter totals, or
     :func:`counters_for_days` over raw lines.
     """
-    wanted = spark.createDataFrame([(d,) for d in days], "day DATE")
-    day_lits = [F.lit(d) for d in days]
-    counts = flows.where(F.col("log_date").isin(day_lits)).groupBy("log_date").agg(
-        F.count(F.lit(1)).alias("total_logs"))
-    sizes = _file_sizes(spark, flows_path, day_lits)
-    stats = counters
+    days = sorted(set(days))
+    wanted = store.spark.createDataFrame([(d,) for d in days], "day DATE")
+    counts = (store.read().where(F.col("log_date").isin([F.lit(d) for d in days])).groupBy("log_date")
+              .agg(F.count(F.lit(1)).alias("total_logs")))
     joined = (
         wanted.join(counts, wanted.day == counts.log_date, "left").drop("log_date")
-        .join(sizes, wanted.day == sizes.log_date, "left").drop("log_date")
-        .join(stats, wanted.day == stats.ingest_date, "left")
+        .join(store.day_sizes(days).withColumnRenamed("log_date", "size_day"), F.col("day") == F.col("size_day"), "left")
+        .join(counters, F.col("day") == F.col("ingest_date"), "left")
     )
-    zero = F.lit(0).cast("long")
+    exists, zero = F.col("total_logs").isNotNull(), F.lit(0).cast("long")
+    size = F.when(exists, F.bround(F.col("bytes") / (1024 * 1024), 2))
     return joined.select(
-        "day",
-        F.col("total_logs").isNotNull().alias("exists"),
-        F.coalesce(F.col("total_logs"), zero).alias("total_logs"),
-        F.coalesce(F.bround(F.col("bytes") / (1024 * 1024), 2), F.lit(0.0)).cast("double").alias("size_mb"),
-        F.coalesce(F.col("lines_processed"), zero).alias("lines_processed"),
-        F.coalesce(F.col("lines_inserted"), zero).alias("lines_inserted"),
-        F.coalesce(F.col("lines_filtered"), zero).alias("lines_filtered"),
-        F.coalesce(F.col("lines_failed"), zero).alias("lines_failed"),
-    )
+        "day", exists.alias("exists"), F.coalesce(F.col("total_logs"), zero).alias("total_logs"),
+        F.coalesce(size, F.lit(0.0)).cast("double").alias("size_mb"),
+        *(F.coalesce(F.col(c), zero).alias(c) for c in COUNTER_COLUMNS))
+
+
+def _stored_flows(spark: SparkSession, flows: DataFrame) -> FlowStore:
+    """The flows in a day-partitioned store, whose files tell each day's size."""
+    store = FlowStore(spark, work_dir(spark, "summary"))
+    store.write_batch(flows, batch_id=0, writer_id="load")
+    return store
 
 
 def daily_summary_job(spark: SparkSession, tables_dir: str, days=None, tz: str = TZ) -> DataFrame:
     """Summary of each requested day: data present, rows, MiB and ingest counters."""
     t = Tables(spark, tables_dir)
     days = days or summary_days()
-    return daily_summary(spark, t.flow_records, table_path(tables_dir, "flow_records"),
-                         counters_for_days(t.raw_lines, days, tz), days)
+    return daily_summary(_stored_flows(spark, t.flow_records), counters_for_days(t.raw_lines, days, tz), days)
 
 
 def ingest_status(spark: SparkSession, flows: DataFrame, raw: DataFrame, as_of=AS_OF,
@@ -225,7 +217,7 @@ def dashboard_overview(spark: SparkSession, tables_dir: str, as_of=AS_OF, tz: st
     newest = available_dates(t.flow_records, 7)
     days = [r.log_date for r in newest.select("log_date").collect()]
     counters = counters_for_days(t.raw_lines, days + [as_of], tz)
-    summary = daily_summary(spark, t.flow_records, table_path(tables_dir, "flow_records"), counters, days)
+    summary = daily_summary(_stored_flows(spark, t.flow_records), counters, days)
     status = ingest_status(spark, t.flow_records, t.raw_lines, as_of, tz, counters).select("status")
     return (
         newest.join(summary, newest.log_date == summary.day)

@@ -2,10 +2,11 @@
 
 Layout: ``<root>/by=<writer>-<batch>/run=<run>/log_date=<day>/part-*.parquet``.
 
-* Every write goes to folders of its own. A small numbered file under
-  ``<root>/live`` names the day folders that make up the store, and the newest
-  such file counts. Publishing the next one switches to a new state in one step:
-  readers see all of a write or nothing, and a crash leaves the store as it was.
+* Every write goes to folders of its own. Small numbered files under
+  ``<root>/live`` tell which day folders make up the store: each names those that
+  a write added and removed, and one in a hundred names all. Publishing the next
+  file switches to a new state in one step: readers see all of a write or nothing,
+  and a crash leaves the store as it was.
 * A batch replayed under its id takes the place of all rows it wrote before, on
   every day. Rows keep the name of their batch when days are rewritten, so this
   also holds after compaction and re-filing. A day that was rebuilt from its
@@ -41,7 +42,7 @@ BATCH_COLUMN = "batch"
 STORE_SCHEMA = StructType(FLOW_SCHEMA.fields + [StructField(BATCH_COLUMN, StringType())])
 LOOKUP_ORDER = ["nat_ip_pub", "nat_port_pub", "ts"]
 REWRITTEN = "by=rewrite"  # no batch has this name: theirs hold a hyphen
-LISTS_PER_FOLDER = 1000
+FULL_LIST_EVERY = 100
 TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
@@ -86,6 +87,7 @@ class FlowStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files_per_day_hint = files_per_day_hint
+        self._known: tuple[int, set[str]] = (0, set())  # the last state read; its files never change
 
     # ------------------------------------------------------- live day folders
     def _names(self, folder: str) -> list[str]:
@@ -95,17 +97,34 @@ class FlowStore:
         return [name for name in found if not name.startswith((".", "_"))]
 
     def _live(self) -> tuple[int, set[str]]:
-        """The number of the newest list and the day folders it names."""
-        for group in sorted(self._names("live"), reverse=True):
-            if numbers := self._names(f"live/{group}"):
-                fs, path = file_system(self.spark, self.root)
-                stream = fs.open(path(f"{self.root}/live/{group}/{max(numbers)}"))
-                try:
-                    text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-                finally:
-                    stream.close()
-                return int(max(numbers)), set(text.split())
-        return 0, set()
+        """The number of the newest list and the day folders in the store."""
+        number, folders = self._known
+        if not number:  # from the newest full list on
+            first = (int(group) * FULL_LIST_EVERY for group in sorted(self._names("live"), reverse=True))
+            number = next((n for n in first if _path_exists(self.spark, self._list_path(n + 1))), 0)
+        while (lines := self._read_list(number + 1)) is not None:
+            number += 1
+            if number % FULL_LIST_EVERY == 1:
+                folders = set(lines)
+            else:
+                removed = {line[1:] for line in lines if line[0] == "-"}
+                folders = folders - removed | {line[1:] for line in lines if line[0] == "+"}
+        self._known = number, folders
+        return number, set(folders)
+
+    def _list_path(self, number: int) -> str:
+        return f"{self.root}/live/{(number - 1) // FULL_LIST_EVERY:09}/{number:012}"
+
+    def _read_list(self, number: int) -> list[str] | None:
+        fs, path = file_system(self.spark, self.root)
+        file = path(self._list_path(number))
+        if not fs.exists(file):
+            return None
+        stream = fs.open(file)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+        finally:
+            stream.close()
 
     def _switch(self, old: set[str], new: set[str]) -> None:
         """Replace the folders ``old`` by ``new`` in one step.
@@ -117,18 +136,23 @@ class FlowStore:
             number, live = self._live()
             if not old <= live:
                 raise RuntimeError("another job has rewritten the same days meanwhile; run this one again")
-            if self._publish(number + 1, live - old | new):
+            if number and not old and not new:
+                return
+            lines = [f"-{f}" for f in old - new] + [f"+{f}" for f in new - live]
+            if number % FULL_LIST_EVERY == 0:
+                lines = live - old | new
+            if self._publish(number + 1, lines):
                 return
 
-    def _publish(self, number: int, folders: set[str]) -> bool:
+    def _publish(self, number: int, lines: Iterable[str]) -> bool:
         """Write list ``number`` under its final name, unless that exists already."""
         sc = self.spark.sparkContext
         hadoop = sc._jvm.org.apache.hadoop.fs
         fs, path = file_system(self.spark, self.root)
-        group = f"{self.root}/live/{number // LISTS_PER_FOLDER:09}"
-        draft, final = (fs.makeQualified(path(f"{group}/{name}")) for name in (f".{uuid.uuid4().hex}", f"{number:012}"))
+        final = fs.makeQualified(path(self._list_path(number)))
+        draft = path(final.getParent(), f".{uuid.uuid4().hex}")
         stream = fs.create(draft, False)
-        stream.write(bytearray("\n".join(sorted(folders)).encode()))
+        stream.write(bytearray("\n".join(sorted(lines)).encode()))
         stream.close()
         no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
         try:
@@ -173,6 +197,22 @@ class FlowStore:
         folders = {f for f in self._live()[1] if first <= _day_of(f) <= last}
         return flow_range_scan(self._rows(folders).select(*FLOW_COLUMNS), start_date, end_date)
 
+    def day_sizes(self, days: Iterable) -> DataFrame:
+        """``log_date, bytes``: the size of each day's own files, of those of ``days`` that have any."""
+        names = {_as_date(d).isoformat() for d in days}
+        folders = sorted(f"{self.root}/{f}" for f in self._live()[1] if _day_of(f) in names)
+        if not folders:
+            return self.spark.createDataFrame([], "log_date DATE, bytes BIGINT")
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folders)  # lists, but doesn't read
+        day = F.regexp_extract("path", r"log_date=(\d{4}-\d\d-\d\d)/[^/]*$", 1).cast("date")
+        return files.groupBy(day.alias("log_date")).agg(F.sum("length").alias("bytes"))
+
+    def batch_rows(self, tag: str) -> DataFrame:
+        """The stored rows of one batch."""
+        homes = (f"by={quote(tag, safe='')}/", f"{REWRITTEN}/")
+        folders = {f for f in self._live()[1] if f.startswith(homes)}
+        return self._rows(folders).where(F.col(BATCH_COLUMN) == tag).select(*FLOW_COLUMNS)
+
     def search(self, start, end, filters=None, limit: int | None = 1000, tz: str = "UTC",
                max_filing_lag_days: int = 0) -> DataFrame:
         """Forensic search on this store, pruning day partitions.
@@ -202,7 +242,8 @@ class FlowStore:
         try:
             (
                 rows.sortWithinPartitions("log_date", *LOOKUP_ORDER)
-                .write.option("parquet.bloom.filter.enabled#src_ip_priv", "true")
+                .write.option("parquet.bloom.filter.adaptive.enabled", "true")  # as large as a file's values need
+                .option("parquet.bloom.filter.enabled#src_ip_priv", "true")
                 .option("parquet.bloom.filter.enabled#dst_ip", "true")
                 .partitionBy("log_date")
                 .parquet(f"{self.root}/{home}")

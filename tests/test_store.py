@@ -255,3 +255,30 @@ def test_written_times_have_statistics(spark, tmp_path):
     group = pq.ParquetFile(next((tmp_path / "store").rglob("*.parquet"))).metadata.row_group(0)
     times = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "ts")
     assert times.statistics.has_min_max
+
+
+def test_lists_of_live_folders_do_not_grow_with_history(spark, tmp_path):
+    store, other = FlowStore(spark, str(tmp_path / "store")), FlowStore(spark, str(tmp_path / "store"))
+    for i in range(250):
+        store._switch(set(), {f"by=s-{i}/run=0/log_date=2026-01-05"})
+        if i % 50 == 49:  # the fifty folders become one
+            fifty = {f for f in store._live()[1] if f.startswith("by=s-")}
+            other._switch(fifty, {f"by=rewrite/run={i}/log_date=2026-01-05"})
+    number, folders = FlowStore(spark, str(tmp_path / "store"))._live()
+    assert number == 255 and folders == {f"by=rewrite/run={i}/log_date=2026-01-05" for i in range(49, 250, 50)}
+    sizes = [p.stat().st_size for p in (tmp_path / "store" / "live").rglob("*") if p.is_file() and not p.name.startswith(".")]
+    assert sum(sizes) < 250 * 250
+
+
+def test_sizes_of_days_add_up(spark, tmp_path):
+    flows, store = flows_of(spark), FlowStore(spark, str(tmp_path / "store"))
+    store.write_batch(flows, 0, "w")
+    store.write_batch(flows.where("log_date = DATE '2026-01-05'"), 1, "w")
+    store.compact_day("2026-01-04")
+    days = list(store.batch_counts())
+    found = {r.log_date.isoformat(): r.bytes for r in store.day_sizes(days).collect()}
+    live = {d.isoformat(): 0 for d in days}
+    for folder in store._live()[1]:
+        live[folder[-10:]] += sum(p.stat().st_size for p in (tmp_path / "store" / folder).glob("*.parquet"))
+    assert found == live and len(found) > 5
+    assert store.day_sizes(days[:2]).count() == 2 and store.day_sizes([dt.date(2030, 1, 1)]).count() == 0
