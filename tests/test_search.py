@@ -152,3 +152,16 @@ def test_pages_of_a_written_store(spark, flows):
     size = -(-count // 3)
     parts = [r for p in (1, 2, 3, 4) for r in search.search_page(flows, *window, page=p, per_page=size).collect()]
     assert sorted(parts, key=lambda r: r.position) == sorted(whole, key=lambda r: r.position)
+
+
+def test_reasons_of_refused_requests(spark):
+    from natscope.operators.bulk import normalise_requests
+
+    early, late = dt.datetime(2026, 1, 5), dt.datetime(2026, 1, 6)
+    cases = [(1, late, early, "1.2.3", None), (2, early, early, " 1.2.3.4 ", ""), (3, early, late, None, "01.2.3.4"),
+             (4, early, late, None, None), (5, late, early, None, None)]
+    requests = spark.createDataFrame([(*c, None, 1, 2, 70000) for c in cases],
+                                     "request_id long, start_ts timestamp, end_ts timestamp, public_ip string, dest_ip string, "
+                                     "private_ip string, private_port int, public_port int, dest_port int")
+    found = {r.request_id: r.reason for r in normalise_requests(requests).where("reason IS NOT NULL").collect()}
+    assert found == {1: "reversed window", 3: "malformed address", 5: "reversed window"}
