@@ -9,7 +9,7 @@ from natscope.functions.ipv4 import decode_ipv4 as decode_ipv4_expr
 from natscope.functions.ipv4 import encode_ipv4 as encode_ipv4_expr
 from natscope.operators import monitoring, parsing, syslog
 from natscope.plans.defaults import TZ, Tables
-from natscope.plans.ingest import IngestTargets, ingest_lines, lines_fingerprint
+from natscope.plans.ingest import IngestTargets, ingest_lines, files_fingerprint
 from natscope.plans.ingest import ingest_stats as ingest_stats_op
 from natscope.session import work_dir
 from natscope.sources.store import FlowStore
@@ -67,12 +67,12 @@ def ingest_batch(spark: SparkSession, tables_dir: str, noise=parsing.DEFAULT_NOI
     """Ingest all landed lines into a flow store (plus counters and quarantine)
     and return the store read back.
 
-    Without ``batch_id``, the lines themselves name the batch: ingesting the same
-    lines again replaces their rows, and other lines are added to the store.
+    Without ``batch_id``, the table's files name the batch: ingesting the same files
+    again replaces their rows, and a table of other files adds to the store.
     """
     targets = IngestTargets.under(target_root or work_dir(spark, "ingest"))
     lines = Tables(spark, tables_dir).raw_lines
-    ingest_lines(spark, lines, targets, batch_id=batch_id or lines_fingerprint(lines),
+    ingest_lines(spark, lines, targets, batch_id=batch_id or files_fingerprint(lines),
                  writer_id="batch", noise=noise, tz=tz)
     return FlowStore(spark, targets.flows).read()
 

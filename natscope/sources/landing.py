@@ -20,7 +20,7 @@ def landing_time(path: Column, modified: Column, tz: str = "UTC") -> Column:
     return F.coalesce(stated, modified)
 
 
-def _lines(reader, landing_dir: str, tz: str) -> DataFrame:
+def _lines(reader, landing_dir: str | list[str], tz: str) -> DataFrame:
     # Lines end at LF only: a CR inside a line stays part of it.
     files = reader.format("text").schema("value STRING").option("lineSep", "\n").option("recursiveFileLookup", "true")
     path = F.col("_metadata.file_path")
@@ -28,8 +28,8 @@ def _lines(reader, landing_dir: str, tz: str) -> DataFrame:
     return files.load(landing_dir).select("value", path.alias("landing_file"), landed_at.alias("landed_at"))
 
 
-def read_landing(spark: SparkSession, landing_dir: str, tz: str = "UTC") -> DataFrame:
-    """All lines (value, landing_file, landed_at) of a landing folder."""
+def read_landing(spark: SparkSession, landing_dir: str | list[str], tz: str = "UTC") -> DataFrame:
+    """All lines (value, landing_file, landed_at) of a landing folder, or of some files."""
     return _lines(spark.read, landing_dir, tz)
 
 
