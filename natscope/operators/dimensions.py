@@ -146,3 +146,19 @@ def decode_flows(encoded: DataFrame, dims: DataFrame) -> DataFrame:
         F.col("_pr_name").alias("protocol"),
         "src_ip_priv", "src_port_priv", "dst_ip", "dst_port", "nat_ip_pub", "nat_port_pub", "log_date",
     ).select(*FLOW_COLUMNS)
+
+
+def decode_by_source(encoded: DataFrame, names: DataFrame, source: str) -> DataFrame:
+    """Ids to names, each row by the dictionaries of its own ``source``.
+
+    ``names`` holds ``kind, id, name`` for every source. The columns interface_in,
+    interface_out, protocol and state are added; an id without a name gives NULL.
+    """
+    known = names.groupBy(source, "kind", "id").agg(F.min("name").alias("name"))
+    out = encoded
+    for column, kind in (("interface_in", KIND_INTERFACE), ("interface_out", KIND_INTERFACE),
+                         ("protocol", KIND_PROTOCOL), ("state", KIND_STATE)):
+        lookup = known.where(F.col("kind") == kind).select(
+            source, F.col("id").alias(f"{column}_id"), F.col("name").alias(column))
+        out = out.join(lookup, [source, f"{column}_id"], "left")
+    return out
