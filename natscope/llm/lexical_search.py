@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from natscope.llm.hashing import RangeHash
 from natscope.llm.tables import stored
 
-SHARD_POSTINGS = 1_000_000  # of a shard, about; a longer document makes one of its own
-STRETCH = 2_000_000  # bytes of text that are cut into terms at once
+SHARD_POSTINGS = 250_000  # of a shard, about; a longer document makes one of its own
+STRETCH = 1_000_000  # bytes of text that are cut into terms at once
 BLOCK = 32  # documents of a block, about
 QUERY_TERMS, QUERIES = 8_192, 256  # of a block of queries; a longer query makes one of its own
-CELLS = 16_000_000  # documents times terms that a task compares at once
+CELLS = 6_000_000  # documents times terms that a task compares at once
 SKETCH = 16  # numbers that stand for a document when blocks are formed
 TOGETHER = 16  # blocks of queries that one task compares with a shard; with more, copies of the shard go to more tasks
 
@@ -263,8 +263,8 @@ def ranked(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     def rows(df: DataFrame, name: str, text: str) -> DataFrame:
         return df.where(F.col(name).isNotNull()).select(F.col(name).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
-    shards = stored(rows(docs, id_col, text_col).mapInPandas(_index, INDEX).withColumn("shard", F.spark_partition_id()), "word-index")
-    count, total, last = shards.agg(*(F.coalesce(x, F.lit(0)) for x in (F.sum("docs"), F.sum("length"), F.max("shard")))).first()
+    shards = stored(rows(docs, id_col, text_col).mapInPandas(_index, INDEX), "word-index")
+    count, total = shards.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("docs", "length"))).first()
     asked = (rows(queries, query_id_col, query_text_col).mapInPandas(_query_terms, "query_id long, term long, times long")
              .groupBy("query_id", "term").agg(F.sum("times").alias("times")))
     holding = (shards.select("term").mapInPandas(_listed_terms, "term long, docs long")
@@ -273,11 +273,12 @@ def ranked(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     blocks = stored(asked.join(holding, "term").select("query_id", "term", (F.col("times") * rarity).alias("weight"))
                     .where("weight > 0").repartition("query_id").sortWithinPartitions("query_id")
                     .mapInPandas(_query_blocks, "query_id binary, term binary, weight binary"), "query-blocks")
-    # Every block of queries meets every shard.
+    # Every block of queries meets every shard. A turn has some blocks, and with more turns, copies of the shards go to more tasks.
     turns = -(-blocks.count() // TOGETHER) or 1
-    dealt = (blocks.withColumnRenamed("term", "asked").withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)))
-             .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last)))))
-    pairs = dealt.join(shards.withColumn("turn", F.explode(F.expr(f"sequence(0L, {turns - 1}L)"))), ["shard", "turn"])
+    dealt = blocks.withColumnRenamed("term", "asked").withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)))
+    if turns == 1:  # a few MB, by the limits of a block
+        dealt = F.broadcast(dealt)
+    pairs = shards.withColumn("turn", F.explode(F.expr(f"sequence(0L, {turns - 1}L)"))).join(dealt, "turn")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (pairs.mapInPandas(_search(k, count, max(1, total)), "query_id long, doc_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -20,8 +20,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Let this session hand Python tasks 1,000 rows at a time instead of 10,000: a task holds whole batches of texts."""
+    """Let this session hand Python tasks 1,000 rows or about 16 MB at a time: a task holds whole batches of texts."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
 
 
 def row_key(id_col: str, text_col: str) -> Column:
