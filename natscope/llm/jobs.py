@@ -87,7 +87,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     held_out = _fold("doc_id", 5) == 0
     known = labels.where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    network = quality.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    network = quality.train(docs, known)
     return quality.scored(docs, network).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from natscope.llm.byte_network import ByteNetwork, softmax, windows
-from natscope.llm.samples import labelled_windows
+from natscope.llm.samples import labelled_windows, text_key
 
 WINDOW = 256
 TRAINING_ROWS, WINDOWS_EACH = 4_000, 4
@@ -19,7 +19,8 @@ UNKNOWN = "und"
 
 def train(rows: DataFrame, most: int = TRAINING_ROWS) -> tuple[list[str], ByteNetwork | None]:
     """Learn from at most ``most`` rows of ``(text, label)``; rows without a letter teach nothing."""
-    texts, labels = labelled_windows(rows.where(F.col("text").rlike(r"\p{L}")), most, WINDOWS_EACH, WINDOW)
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    texts, labels = labelled_windows(rows, rows.select(text_key(), "label"), most, WINDOWS_EACH, WINDOW)
     names = sorted(set(labels))
     if not names:
         return names, None

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natscope.llm.byte_network import ByteNetwork, softmax, windows
-from natscope.llm.samples import labelled_windows
+from natscope.llm.samples import labelled_windows, text_key
 
 CHUNK, OVERLAP = 512, 64
 TRAINING_ROWS, CHUNKS_EACH = 6_000, 3
 ACCEPT = 0.3
 
 
-def train(rows: DataFrame, most: int = TRAINING_ROWS) -> ByteNetwork | None:
-    """Learn from at most ``most`` rows of ``(text, label)``, label 1 for good texts and 0 for bad ones."""
-    texts, labels = labelled_windows(rows, most, CHUNKS_EACH, CHUNK, OVERLAP)
-    return ByteNetwork(2).train(texts, np.array([int(float(x) > 0) for x in labels])) if labels else None
+def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> ByteNetwork | None:
+    """Learn from at most ``most`` texts of ``docs`` whose ``doc_id`` has a ``label``: 1 for good texts and 0 for bad ones."""
+    known = docs.where("text IS NOT NULL").select("doc_id", text_key()).join(labels.select("doc_id", "label"), "doc_id")
+    texts, found = labelled_windows(docs, known, most, CHUNKS_EACH, CHUNK, OVERLAP)
+    return ByteNetwork(2).train(texts, np.array([int(float(x) > 0) for x in found])) if found else None
 
 
 def score(network: ByteNetwork | None, text: str | Column) -> Column:

@@ -199,7 +199,8 @@ def test_shards_are_even_and_stable(docs, nothing):
 
 def test_copies_of_a_text_take_one_place_in_a_sample(spark):
     rows = [(f"text {i}", "a") for i in range(30)] + [("text 0", "a")] * 50 + [("text 0", "b")]
-    windows, labels = samples.labelled_windows(spark.createDataFrame(rows, "text string, label string"), 100, 1, 16)
+    table = spark.createDataFrame(rows, "text string, label string")
+    windows, labels = samples.labelled_windows(table, table.select(samples.text_key(), "label"), 100, 1, 16)
     assert len(windows) == 31 and sorted(labels) == ["a"] * 30 + ["b"]
 
 
@@ -213,9 +214,14 @@ def test_classifiers_learn_and_accept_odd_rows(spark, docs, nothing):
     assert all(int(r.lang_pred) == r.doc_id % 2 and 0 <= r.score <= 1 for r in found)
     odd = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
     assert odd[900] == odd[901] == "und"
-    network = quality.train(table.where("doc_id < 150"))
+    network = quality.train(table.drop("label"), table.where("doc_id < 150").select("doc_id", "label"))
     assert all((r.score >= 0.5) == bool(r.doc_id % 2) for r in quality.scored(table.where("doc_id >= 150"), network).collect())
     assert all(0 <= r.score <= 1 for r in quality.scored(docs, network).collect())
     nothing = nothing.withColumn("label", F.lit(None).cast("string"))
     assert language.identify(docs, language.train(nothing)).select("lang_pred").distinct().collect() == [("und",)]
-    assert quality.scored(docs, quality.train(nothing)).select("score").distinct().collect() == [(0.5,)]
+    assert quality.scored(docs, quality.train(nothing, nothing)).select("score").distinct().collect() == [(0.5,)]
+
+
+def test_names_of_special_tokens_in_a_text_are_their_ids():
+    encode = packing.ByteBpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert np.frombuffer(encode("a<|endoftext|>b"), "<u4").tolist() == [64, 50256, 65]
