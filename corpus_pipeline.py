@@ -15,15 +15,18 @@ from natscope.llm.tables import small_batches, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier, trained on the ``labels`` table, rejects."""
+    """Drop documents that the quality classifier, trained on the ``labels`` table, rejects. A null text counts as empty."""
     small_batches(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    network = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = quality.train(docs, labels)
     return docs.where(quality.score(network, F.col("text")) >= quality.ACCEPT)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, the first in the table; ids may be missing or repeated."""
+    """Keep one document of each group of near copies, the first in the table; ids may be missing or repeated.
+
+    Documents with null texts, or without words, resemble no other and stay.
+    """
     small_batches(spark)
     # Written once, since another scan may split the files differently and so number the rows anew.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
@@ -33,29 +36,32 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts. Every document stays, if need be with an empty text."""
+    """Cut passages that occur more than once out of the texts.
+
+    Every document stays, if need be with an empty text; a null text stays null.
+    """
     small_batches(spark)
-    cut = suffix_index.remove_repeats(docs).select("doc.*", suffix_index.readable("kept").alias("__kept"), "n_removed")
-    text = F.when(F.col("n_removed") > 0, F.col("__kept")).otherwise(F.col("text"))
-    return _with_text(cut.select(*docs.columns, text.alias("__text")), docs.columns)
+    cut = suffix_index.remove_repeats(docs).select("doc", suffix_index.readable("kept").alias("kept"), "n_removed")
+    return _with_text(cut.select("doc", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("doc.text")).alias("new")))
 
 
 def without_credentials(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace credentials in the texts by their kind."""
+    """Replace credentials in the texts by their kind; a null text stays null."""
     small_batches(spark)
-    return _with_text(docs.withColumn("__text", credentials.redacted("text")), docs.columns)
+    return _with_text(docs.select(F.struct("*").alias("doc"), credentials.redacted("text").alias("new")))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into training sequences: one row per piece, with its token ids."""
+    """Pack the documents into training sequences: one row per piece, with its token ids. A null text is an empty one."""
     small_batches(spark)
     return packing.pack(docs)
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Put ``__text`` in the place of ``text`` and count its characters anew."""
-    new = {"text": F.col("__text"), "n_chars": F.length("__text").cast("long")}
-    return docs.select(*(new.get(c, F.col(c)).alias(c) for c in columns))
+def _with_text(rows: DataFrame) -> DataFrame:
+    """The columns of ``doc`` with the text ``new``, whose characters are counted anew."""
+    changed = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
+    columns = rows.schema["doc"].dataType.fieldNames()
+    return rows.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in columns))
 
 
 STAGES = [
