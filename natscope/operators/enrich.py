@@ -119,6 +119,38 @@ def validated_catalogue(asn_ranges: DataFrame) -> DataFrame:
     return catalogue
 
 
+def owner_labels(ip: Column, found: Column, number: Column, name: Column, place: Column,
+                 labels: AsnLabels = DEFAULT_LABELS) -> list[Column]:
+    """``asn``, ``org``, ``country`` and ``source`` of an address, given the entry ``found`` for it, if any."""
+    missing = F.lit(labels.missing)
+    private = is_non_public(ip)
+    asn = (
+        F.when(ip.isNull(), missing)
+        .when(private, F.lit(labels.private_asn))
+        .when(found, F.when(F.coalesce(number, F.lit(0)) == 0, missing)
+              .otherwise(F.concat(F.lit(labels.asn_prefix), number.cast("string"))))
+        .otherwise(missing)
+    )
+    org = (
+        F.when(ip.isNull(), missing)
+        .when(private, F.lit(labels.private_org))
+        .when(found, F.coalesce(name, missing))
+        .otherwise(F.lit(labels.uncatalogued_org))
+    )
+    country = (
+        F.when(ip.isNull(), missing)
+        .when(private, F.lit(labels.private_country))
+        .when(found, F.coalesce(place, missing))
+        .otherwise(missing)
+    )
+    source = (
+        F.when(ip.isNull(), F.lit(None).cast("string"))
+        .when(private, F.lit(labels.private_source))
+        .otherwise(F.lit(labels.catalogue_source))
+    )
+    return [asn.alias("asn"), org.alias("org"), country.alias("country"), source.alias("source")]
+
+
 def asn_lookup(addresses: DataFrame, catalogue: DataFrame, ip_col: str = "ip",
                labels: AsnLabels = DEFAULT_LABELS) -> DataFrame:
     """Add ``asn``, ``org``, ``country`` and ``source`` to each row of ``addresses``.
@@ -145,36 +177,9 @@ def asn_lookup(addresses: DataFrame, catalogue: DataFrame, ip_col: str = "ip",
         (F.col("_probe_bucket") == F.col("_bucket")) & ip.between(F.col("_lo"), F.col("_hi")),
         "left",
     )
-    missing = F.lit(labels.missing)
-    private = is_non_public(ip)
-    found = F.col("_lo").isNotNull()
-    asn = (
-        F.when(ip.isNull(), missing)
-        .when(private, F.lit(labels.private_asn))
-        .when(found, F.when(F.coalesce(F.col("_asn"), F.lit(0)) == 0, missing)
-              .otherwise(F.concat(F.lit(labels.asn_prefix), F.col("_asn").cast("string"))))
-        .otherwise(missing)
-    )
-    org = (
-        F.when(ip.isNull(), missing)
-        .when(private, F.lit(labels.private_org))
-        .when(found, F.coalesce(F.col("_org"), missing))
-        .otherwise(F.lit(labels.uncatalogued_org))
-    )
-    country = (
-        F.when(ip.isNull(), missing)
-        .when(private, F.lit(labels.private_country))
-        .when(found, F.coalesce(F.col("_country"), missing))
-        .otherwise(missing)
-    )
-    source = (
-        F.when(ip.isNull(), F.lit(None).cast("string"))
-        .when(private, F.lit(labels.private_source))
-        .otherwise(F.lit(labels.catalogue_source))
-    )
     return joined.select(
         *[F.col(c) for c in addresses.columns],
-        asn.alias("asn"), org.alias("org"), country.alias("country"), source.alias("source"),
+        *owner_labels(ip, F.col("_lo").isNotNull(), F.col("_asn"), F.col("_org"), F.col("_country"), labels),
     )
 
 
