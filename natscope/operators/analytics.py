@@ -22,6 +22,8 @@ from natscope.operators.enrich import (
 )
 
 TOP_K = 10
+# The columns that name a subscriber's use of a public address and port.
+BINDING = ["nat_ip_pub", "nat_port_pub", "src_ip_priv"]
 
 
 def destination_asn_counts(flows: DataFrame, asn_ranges: DataFrame,
@@ -151,15 +153,7 @@ def subscriber_sessions(flows: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP
     The result equals a single ordered pass over each binding. Untranslated
     rows are left out.
     """
-    key = ["nat_ip_pub", "nat_port_pub", "src_ip_priv"]
-    gap = gap_seconds * 1_000_000
-    rows = flows.where(
-        F.col("nat_ip_pub").isNotNull() & F.col("nat_port_pub").isNotNull() & (F.col("nat_port_pub") != 0)
-    ).select(*key, F.unix_micros("ts").alias("first"), F.unix_micros("ts").alias("last"), F.lit(1).alias("n"))
-    rows = rows.withColumn("bucket", F.floor(F.col("first") / (bucket_seconds * 1_000_000)))
-    in_buckets = _joined_within(rows, [*key, "bucket"], gap)
-    sessions = _joined_within(in_buckets.drop("bucket", "session"), key, gap)
-    return sessions.select(
+    return session_spans(flows, gap_seconds, bucket_seconds).select(
         decode_ipv4(F.col("nat_ip_pub")).alias("nat_ip_pub"),
         "nat_port_pub",
         decode_ipv4(F.col("src_ip_priv")).alias("src_ip_priv"),
@@ -170,10 +164,22 @@ def subscriber_sessions(flows: DataFrame, gap_seconds: int = DEFAULT_SESSION_GAP
     )
 
 
-def _joined_within(spans: DataFrame, key: list[str], gap: int) -> DataFrame:
+def session_spans(flows: DataFrame, gap_seconds: int, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """The same sessions as stored numbers: ``first`` and ``last`` in microseconds, and ``n`` flows."""
+    key = BINDING
+    gap = gap_seconds * 1_000_000
+    rows = flows.where(
+        F.col("nat_ip_pub").isNotNull() & F.col("nat_port_pub").isNotNull() & (F.col("nat_port_pub") != 0)
+    ).select(*key, F.unix_micros("ts").alias("first"), F.unix_micros("ts").alias("last"), F.lit(1).alias("n"))
+    rows = rows.withColumn("bucket", F.floor(F.col("first") / (bucket_seconds * 1_000_000)))
+    in_buckets = joined_within(rows, [*key, "bucket"], gap)
+    return joined_within(in_buckets.drop("bucket", "session"), key, gap)
+
+
+def joined_within(spans: DataFrame, key: list[str], gap: int) -> DataFrame:
     """Join spans (``first``, ``last``, ``n`` flows) of a key that are at most ``gap`` apart; number the results from 1."""
     in_order = Window.partitionBy(*key).orderBy("first", "last")
-    apart = F.coalesce(F.col("first") - F.lag("last").over(in_order) > gap, F.lit(True)).cast("int")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far, earlier = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    apart = F.coalesce(F.col("first") - F.max("last").over(earlier) > gap, F.lit(True)).cast("int")
     return spans.withColumn("apart", apart).withColumn("session", F.sum("apart").over(so_far)).groupBy(
         *key, "session").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))

@@ -13,6 +13,7 @@ from natscope.plans.ingest import IngestTargets, ingest_lines, files_fingerprint
 from natscope.plans.ingest import ingest_stats as ingest_stats_op
 from natscope.session import work_dir
 from natscope.sources.store import FlowStore
+from natscope.sources.text_index import TextIndex
 
 
 def raw_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,6 +110,13 @@ def raw_log_search(spark: SparkSession, tables_dir: str, pattern: str = r"proto
     return syslog.raw_log_search(Tables(spark, tables_dir).raw_lines, pattern)
 
 
+def raw_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index the raw lines by three-character texts: in how many files and lines each occurs."""
+    index = TextIndex(spark, work_dir(spark, "text-index"))
+    index.add(Tables(spark, tables_dir).raw_lines)
+    return index.texts()
+
+
 def quarantine_report(spark: SparkSession, tables_dir: str, noise=parsing.DEFAULT_NOISE,
                       tz: str = TZ) -> DataFrame:
     """Rejected lines per landing day and failure reason."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from natscope.functions.timeutil import local_date
-from natscope.operators import analytics, enrich, monitoring, reports
+from natscope.operators import analytics, enrich, monitoring, reports, span_summaries
 from natscope.operators.search import day_window, instant_literal
 from natscope.plans.defaults import (
     AS_OF,
@@ -86,6 +86,14 @@ def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.approx_distinct_subscribers(Tables(spark, tables_dir).flow_records)
 
 
+def span_report(spark: SparkSession, tables_dir: str, start: dt.datetime | None = None,
+                end: dt.datetime | None = None) -> DataFrame:
+    """Busiest destinations and subscribers per public address of a span of hours, from hourly summaries saved first."""
+    root = work_dir(spark, "summaries")
+    span_summaries.save_summaries(Tables(spark, tables_dir).flow_records, root, "all")
+    return span_summaries.span_report(spark, root, start, end)
+
+
 def nat_binding_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each public address and port: which subscribers used it, first and last seen."""
     return analytics.nat_binding_intervals(Tables(spark, tables_dir).flow_records)
