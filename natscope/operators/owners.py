@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from natscope.functions.ipv4 import cidr_bounds, decode_ipv4
 from natscope.operators.enrich import BUCKET_BITS, DEFAULT_LABELS, AsnLabels, is_non_public, owner_labels
+from natscope.operators.parsing import fence
 
 
 class CatalogueConflictError(ValueError):
@@ -31,8 +32,9 @@ def dated_catalogue(entries: DataFrame) -> DataFrame:
     no limit on that side. Entries that are never valid are left out.
     """
     lo, hi, prefix = cidr_bounds(F.col("network"))
-    known = entries.select("network", lo.alias("lo"), hi.alias("hi"), prefix.alias("prefix"),
-                           "valid_from", "valid_to", "asn", "org", "country")
+    # Fenced, so that no later use of a bound or of the network's text repeats the work behind it.
+    labels = [F.col(c) for c in ("network", "valid_from", "valid_to", "asn", "org", "country")]
+    known = fence(fence(entries, labels), [*labels, lo.alias("lo"), hi.alias("hi"), prefix.alias("prefix")])
     malformed = known.where("lo IS NULL").select("network").limit(5).collect()
     if malformed:
         raise CatalogueConflictError(f"malformed networks: {', '.join(str(r.network) for r in malformed)}")
