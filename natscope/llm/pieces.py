@@ -1,4 +1,10 @@
-"""Encode texts into the pieces of a SentencePiece model and decode them, with a streaming Viterbi search."""
+"""Encode texts into the pieces of a SentencePiece merge model and decode them, with a streaming Viterbi search.
+
+A merge model joins neighbouring pieces, the best-ranked pair first. Its result is
+also the only path through a text on which no two neighbours would have merged.
+So a search over the characters finds the model's own ids: it keeps the last piece
+before each boundary, and takes a step only if the new piece can stand after that one.
+"""
 
 from __future__ import annotations
 
@@ -16,16 +22,28 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"  # stands for a space in the model's pieces
 SIGN = "\ud800"  # stands for that character where a text itself has it; no text holds this one
-KNOWN_WORDS = 500_000  # entries of a task's table of encoded words, about
-SHORT, TOGETHER = 40, 50_000  # words of up to so many characters are encoded so many at once
+KNOWN = 500_000  # entries, about, of each table that a Python worker keeps between texts
+SHORT = 40  # characters of a word that is searched together with others
+OPEN, FREE = -2, -1  # of a boundary: not reached yet; reached by a character without a piece, or the start
+
+
+class _Pairs(dict):
+    """Whether two pieces can stand side by side, by ``first << 16 | second``; worked out at first use."""
+
+    def __init__(self, apart):
+        self._apart = apart
+
+    def __missing__(self, pair: int) -> bool:
+        self[pair] = fits = self._apart(pair >> 16, pair & 0xFFFF)
+        return fits
 
 
 class PieceCodec:
-    """The best-scoring segmentation of a text into pieces.
+    """Ids as the ``sentencepiece`` library gives them for a merge (BPE) model with byte pieces.
 
-    A unigram model's scores are log probabilities. A merge model has ranks
-    instead; rank r then counts as -log(r + 2), as frequencies by Zipf's law.
     Characters without a piece become byte pieces, so decoding restores every text.
+    One character differs from the library: it reads U+2581 in a text as a space, while
+    here its bytes are encoded, since the text could not be restored otherwise.
     """
 
     def __init__(self, path: str):
@@ -33,150 +51,200 @@ class PieceCodec:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         count = model.get_piece_size()
-        scores = {i: model.get_score(i) for i in range(count) if not (
+        names = [model.id_to_piece(i) for i in range(count)]
+        self._bytes = {int(names[i][3:5], 16): i for i in range(count) if model.is_byte(i)}
+        pieces = {names[i]: i for i in range(count) if not (
             model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
-        if all(s == int(s) for s in scores.values()):
-            scores = {i: -math.log(2 - s) for i, s in scores.items()}
-        self.pieces = {model.id_to_piece(i): (s, i) for i, s in scores.items()}
-        self.longest = max(map(len, self.pieces))
-        self._starts = {p[:n]: (-math.inf, ()) for p in self.pieces for n in range(1, len(p))}  # also those that are no piece
-        self._starts |= {p: (s, (i,)) for p, (s, i) in self.pieces.items()}
-        self.unknown_score = min(scores.values()) - 10
-        self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(count) if model.is_byte(i)}
-        if len(self.bytes) < 256:
-            raise ValueError("the model has no byte pieces, so some texts could not be restored")
-        self.texts = [b""] * count
-        for piece, (_, i) in self.pieces.items():
-            self.texts[i] = piece.replace(SPACE, " ").encode()
-        for byte, i in self.bytes.items():
-            self.texts[i] = bytes([byte])
-        # Where no piece goes on from a character to a space, words can be encoded one by one.
-        joined = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.pieces)
-        self._separate = not joined
+        self._runs = {len(p): i for p, i in pieces.items() if not p.strip(SPACE)}  # of spaces
+        scores = [model.get_score(i) for p, i in pieces.items() if len(p) > 1 and len(p) not in self._runs]
+        if (len(self._bytes) < 256 or count > 1 << 16 or any(SPACE in p[1:] for p in pieces if p.strip(SPACE))
+                or 1 not in self._runs or any(s != int(s) for s in scores)):
+            raise ValueError("only merge models with byte pieces, and with spaces in front of words, are supported")
+        self._texts = [b""] * count
+        for piece, i in pieces.items():
+            self._texts[i] = piece.replace(SPACE, " ").encode()
+        for byte, i in self._bytes.items():
+            self._texts[i] = bytes([byte])
+        self._size = [len(n) for n in names]
+        self._sizes = np.array(self._size)
+        self._learn_merges({p: i for p, i in pieces.items() if p == SPACE or p.strip(SPACE)}, model)
         self._words = re.compile(f"{SPACE}+[^{SPACE}]*")
+        self._pairs = _Pairs(self._apart)
         self._known: dict[str, bytes] = {}
+
+    def _learn_merges(self, pieces: dict[str, int], model) -> None:
+        """The two halves of which the model makes each piece, and the beginnings of all pieces that it makes."""
+        self._merges: dict[tuple[int, int], int] = {}
+        self._rank = [-1] * len(self._size)
+        self._halves = [(-1, -1)] * len(self._size)
+        made = {p: i for p, i in pieces.items() if len(p) == 1}
+        longer = sorted((p for p in pieces if len(p) > 1), key=lambda p: -model.get_score(pieces[p]))
+        for rank, piece in enumerate(longer):
+            for cut in range(1, len(piece)):
+                pair = made.get(piece[:cut]), made.get(piece[cut:])
+                if None not in pair and self._apart(*pair):
+                    made[piece] = pieces[piece]
+                    self._merges[pair] = self._rank[made[piece]] = rank
+                    self._halves[made[piece]] = pair
+                    break
+        self.longest = max(map(len, made))
+        self._starts = {p[:n]: OPEN for p in made for n in range(1, len(p))} | made
         self._build_trie()
 
     def _build_trie(self) -> None:
         """A table of steps between beginnings of pieces, for the 255 characters that most of them use."""
         nodes = {"": 0} | {p: i for i, p in enumerate(sorted(self._starts, key=len), 1)}
-        common = [c for c, _ in Counter(p[-1] for p in self._starts).most_common(255)]
+        common = [c for c, _ in Counter(p[-1] for p in self._starts if self._starts.get(p[-1], OPEN) >= 0).most_common(255)]
         self._class = np.zeros(0x110000, np.uint8)
         self._class[[ord(c) for c in common]] = np.arange(1, len(common) + 1)
         self._next = np.zeros((len(nodes), 256), np.int32)
-        self._node_score = np.full(len(nodes), -np.inf)
-        self._node_id = np.zeros(len(nodes), np.uint32)
+        self._piece = np.array([OPEN, *map(self._starts.__getitem__, list(nodes)[1:])])
         for p, node in nodes.items():
             if p:
                 self._next[nodes[p[:-1]], self._class[ord(p[-1])]] = node
-                self._node_score[node], (self._node_id[node], *_) = self._starts[p][0], self._starts[p][1] or (0,)
         self._next[:, 0] = 0
-        # Only characters that are pieces themselves; so every text of them has a path.
-        alone = self._node_score[self._next[0]] > -np.inf
-        self._class[~alone[self._class]] = 0
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode short words, each after a space, together: the same search, one position of all words at a time."""
-        text = np.frombuffer(f"{SPACE}{f'\0{SPACE}'.join(words)}\0".encode("utf-32-le", "surrogatepass"), "<u4")
-        kind = self._class[text]
-        length = np.array([len(w) + 1 for w in words])
-        start = np.cumsum(length + 1) - length - 1
-        rare = np.add.reduceat(kind == 0, start) > 1
-        at, node, found = np.arange(len(text)), self._next[0, kind], []
-        for size in range(1, self.longest + 1):
-            on = node > 0
-            at, node = at[on], node[on]
-            piece = self._node_score[node] > -np.inf
-            found.append((at[piece], node[piece], np.full(piece.sum(), size)))
-            node = self._next[node, kind[at + size]] if size < self.longest else node
-        at, node, size = (np.concatenate(c) for c in zip(*found))
-        turn = (at - np.repeat(start, length + 1)[at]) * 64 + size
-        order = np.argsort(turn, kind="stable")
-        at, node, size, turn = at[order], node[order], size[order], turn[order]
-        best, last, ids = np.full(len(text), -np.inf), np.ones(len(text), np.int64), np.zeros(len(text), "<u4")
-        best[start] = 0
-        cuts = np.flatnonzero(np.diff(turn, prepend=-1, append=-1))
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            end, score = at[low:high] + size[low], best[at[low:high]] + self._node_score[node[low:high]]
-            better = score > best[end]
-            end = end[better]
-            best[end], last[end], ids[end] = score[better], size[low], self._node_id[node[low:high][better]]
-        used, end = np.zeros(len(text) + 1, np.int64), (start + length)[~rare]
-        first = start[~rare]
-        while len(end):
-            used[end + 1] = 1
-            end = end - last[end]
-            going = end > first
-            end, first = end[going], first[going]
-        path = ids[used[1:] > 0].tobytes()
-        place = 4 * np.cumsum(used)
-        for word, low, high, other in zip(words, place[start].tolist(), place[start + length + 1].tolist(), rare.tolist()):
-            self._known[word] = array("I", self.search(SPACE + word)).tobytes() if other else path[low:high]
+    def _apart(self, a: int, b: int) -> bool:
+        """Whether two pieces side by side stay as they are: no merge known so far joins them or their parts.
+
+        Goes back in time, undoing the later merge of the two. Of equal merges, the left one comes first.
+        """
+        until = math.inf
+        while self._merges.get((a, b), math.inf) >= until:
+            left, right = self._rank[a], self._rank[b]
+            if left < 0 and right < 0:
+                return True
+            if left > right:
+                a, until = self._halves[a][1], left
+            else:
+                b, until = self._halves[b][0], right + 1
+        return False
 
     def search(self, text: str) -> list[int]:
-        """Viterbi over the characters, keeping only what is undecided.
+        """Ids of a text in which no spaces follow each other, keeping only what is undecided.
 
         Every later piece starts at one of the last ``longest`` boundaries. Once the
-        best paths to all of these run through one boundary, the ids up to it are
-        certain and are committed, and what lies before is forgotten.
+        paths to all of these run through one boundary, the ids up to it are certain
+        and are committed, and what lies before is forgotten.
         """
         out: list[int] = []
-        base, score, back = 0, [0.0], [(0, ())]  # of each boundary from base on: score; last boundary and ids
-        room, known = [-math.inf] * 4 * self.longest, self._starts
+        base, last = 0, [FREE]  # the last piece before each boundary from base on
+        room, starts, pairs = [OPEN] * 4 * self.longest, self._starts, self._pairs
         for at in range(len(text)):
             here = at - base
-            if here + self.longest >= len(score):
+            if here + self.longest >= len(last):
                 if here > 4 * self.longest:
-                    certain = self._meeting(score, back, base, at)
-                    out += self._path(back, base, certain)
-                    score, back, base = score[certain - base :], back[certain - base :], certain
+                    certain = self._meeting(last, here)
+                    out += self._path(text, last, base, certain)
+                    last, base = last[certain:], base + certain
                     here = at - base
-                score += room
-                back += room
-            now = score[here]
+                last += room
+            before = last[here]
             for end in range(at + 1, len(text) + 1):
-                piece = known.get(text[at:end])
+                piece = starts.get(text[at:end])
                 if piece is None:
                     break
-                if now + piece[0] > score[end - base]:
-                    score[end - base], back[end - base] = now + piece[0], (at, piece[1])
-            if now + self.unknown_score > score[here + 1]:
-                score[here + 1] = now + self.unknown_score
-                back[here + 1] = at, tuple(self.bytes[b] for b in text[at].replace(SIGN, SPACE).encode("utf-8", "replace"))
-        return out + self._path(back, base, len(text))
-
-    @staticmethod
-    def _meeting(score: list, back: list, base: int, at: int) -> int:
-        """The last boundary on the best paths to all boundaries from which the text can go on."""
-        alive = {at} | {i + base for i in range(at - base, len(score)) if score[i] > -math.inf}
+                if piece >= 0 and last[end - base] == OPEN:
+                    if before == FREE or pairs[before << 16 | piece]:
+                        last[end - base] = piece
+            if last[here + 1] == OPEN:
+                last[here + 1] = FREE
+        return out + self._path(text, last, base, len(text) - base)
+
+    def _meeting(self, last: list[int], here: int) -> int:
+        """The last boundary on the paths to all boundaries from which the text can go on."""
+        alive = {i for i in range(here, len(last)) if last[i] != OPEN}
         while len(alive) > 1:
-            last = max(alive)
-            alive.remove(last)
-            alive.add(back[last - base][0])
+            end = max(alive)
+            alive.remove(end)
+            alive.add(end - (self._size[last[end]] if last[end] >= 0 else 1))
         return alive.pop()
 
-    @staticmethod
-    def _path(back: list, base: int, end: int) -> list[int]:
-        steps = []
-        while end > base:
-            end, ids = back[end - base]
-            steps.append(ids)
-        return [i for ids in reversed(steps) for i in ids]
+    def _path(self, text: str, last: list[int], base: int, end: int) -> list[int]:
+        """Ids from ``base`` to the boundary ``end`` places after it."""
+        ids: list[int] = []
+        while end:
+            piece = last[end]
+            if piece >= 0:
+                ids.append(piece)
+                end -= self._size[piece]
+            else:
+                end -= 1
+                data = text[base + end].replace(SIGN, SPACE).encode("utf-8", "replace")
+                ids += [self._bytes[b] for b in reversed(data)]
+        return ids[::-1]
+
+    def _search_together(self, words: list[str]) -> list[bytes]:
+        """The same search for many short words, each after a space: all of them advance by one boundary at a time."""
+        text = np.frombuffer(f"{SPACE}{f'\0{SPACE}'.join(words)}\0".encode("utf-32-le", "surrogatepass"), "<u4")
+        kind = self._class[text]
+        length = np.array([len(w) + 1 for w in words])
+        start = np.cumsum(length + 1) - length - 1
+        at, node, steps = np.arange(len(text)), self._next[0, kind], []
+        for size in range(1, self.longest + 1):
+            at, node = at[node > 0], node[node > 0]
+            whole = self._piece[node] >= 0
+            steps.append((at[whole], self._piece[node[whole]], np.full(whole.sum(), size)))
+            if size < self.longest:
+                node = self._next[node, kind[at + size]]
+        at, piece, size = map(np.concatenate, zip(*steps))
+        turn = (at - np.repeat(start, length + 1)[at]) * 64 + size
+        order = np.argsort(turn, kind="stable")
+        at, piece, end, turn = at[order], piece[order], (at + size)[order], turn[order]
+        last = np.full(len(text), OPEN)
+        last[start] = FREE
+        cuts = np.flatnonzero(np.diff(turn, prepend=-1, append=-1))
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            new = np.flatnonzero(last[end[low:high]] == OPEN) + low
+            before = last[at[new]]
+            pairs = (before << 16 | piece[new]).tolist()
+            fits = before == FREE if turn[low] < 64 else np.fromiter(map(self._pairs.__getitem__, pairs), bool, len(pairs))
+            last[end[new[fits]]] = piece[new[fits]]
+        used, end, first = np.zeros(len(text) + 1, np.int64), start + length, start
+        while len(end):
+            used[end + 1] = 1
+            end = end - self._sizes[last[end]]
+            end, first = end[end > first], first[end > first]
+        ids, place = last[used[1:] > 0].astype("<u4").tobytes(), 4 * np.cumsum(used)
+        return [ids[low:high] for low, high in zip(place[start].tolist(), place[start + length + 1].tolist())]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Add words, each given without the one space before it, to the table of known ones."""
+        short = [w for w in words if len(w) < SHORT]
+        kinds = self._class[np.frombuffer("\0".join([*short, ""]).encode("utf-32-le", "surrogatepass"), "<u4")]
+        edges = np.cumsum([0, *(len(w) + 1 for w in short)])
+        plain = np.add.reduceat(kinds == 0, edges[:-1]) == 1 if short else []
+        together = [w for w, p in zip(short, plain) if p and w[:1] != SPACE]
+        if together:
+            self._known |= zip(together, self._search_together(together))
+        self._known |= {w: self._after_spaces(w) for w in words if w not in self._known}
+
+    def _after_spaces(self, word: str) -> bytes:
+        """Ids of a word with more spaces before it. Spaces merge last, from the left: all but one that the word takes."""
+        letters = word.lstrip(SPACE)
+        spaces, ids, runs = len(word) - len(letters), self.search(SPACE + letters), []
+        if spaces and ids[0] == self._runs[1]:
+            spaces, ids = spaces + 1, ids[1:]
+        for size in sorted(self._runs, reverse=True) if spaces else ():
+            count, spaces = divmod(spaces, size)
+            runs += [self._runs[size]] * count
+        return array("I", runs + ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers; none for a null or empty text."""
-        known = self._known
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        parts = [self._split(text) for text in texts]
+        """Ids of each text as little-endian unsigned 32-bit numbers; none for a null or empty text.
+
+        No piece goes on from a character to a space, so all paths meet before each
+        space. From there a word is searched once, and its ids are kept for its next use.
+        """
+        for table in (self._known, self._pairs):
+            if len(table) > KNOWN:
+                table.clear()
+        known, parts = self._known, [self._split(text) for text in texts]
         new = set().union(*parts) - known.keys()
-        short = [w for w in new if len(w) < SHORT]
-        for at in range(0, len(short), TOGETHER):
-            self._learn(short[at : at + TOGETHER])
-        known |= {w: array("I", self.search(SPACE + w)).tobytes() for w in new if len(w) >= SHORT}
+        self._learn(new)
         out = [b"".join(map(known.__getitem__, words)) for words in parts]
         for word in new:
-            if len(word) >= SHORT:
+            if len(word) > 100:  # hardly comes again
                 del known[word]
         return out
 
@@ -185,13 +253,13 @@ class PieceCodec:
         if not text:
             return []
         text = text.replace(SPACE, SIGN)
-        if not self._separate:
-            return [text.replace(" ", SPACE)]
-        return [w[1:] for w in self._words.findall(SPACE + text.replace(" ", SPACE))] if "  " in text else text.split(" ")
+        if text[0] == " " or "  " in text:
+            return [w[1:] for w in self._words.findall(SPACE + text.replace(" ", SPACE))]
+        return text.split(" ")
 
     def decode(self, ids: bytes) -> str:
         """The text that was encoded."""
-        data = b"".join(map(self.texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        data = b"".join(map(self._texts.__getitem__, np.frombuffer(ids, "<u4").tolist()))
         return data[1:].decode("utf-8", "replace")  # every text was given a space in front
 
 

@@ -155,17 +155,49 @@ def test_packing_uses_every_token_once(docs, nothing):
     assert packing.pack(nothing).count() == 0
 
 
-def test_pieces_restore_every_text_with_the_best_score(docs):
-    assert docs.where("text IS NOT NULL").select((pieces.decode(pieces.encode("text")) == F.col("text")).alias("same")).distinct().collect() == [(True,)]
-    codec = pieces.PieceCodec(pieces.default_model())
-    odd = ["", " ", "▁ a▁", "  two  ", "é😀\x00\n\n ▁▁", " " * 100 + "b" * 3000]
-    assert [codec.decode(x) for x in codec.encode(odd)] == odd
-    score = {i: s for s, i in codec.pieces.values()}
-    for text in ["▁theothenandering", "abet" * 90, "▁" * 40 + "of"]:
-        best = [0.0]
-        for end in range(1, len(text) + 1):
-            best.append(max(best[a] + codec.pieces[text[a:end]][0] for a in range(max(0, end - codec.longest), end) if text[a:end] in codec.pieces))
-        assert sum(score[i] for i in codec.search(text)) == pytest.approx(best[-1])
+def test_pieces_are_the_models_own_and_restore_every_text(docs):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=pieces.default_model())
+    coded = docs.where("text IS NOT NULL").select("text", pieces.encode("text").alias("ids"))
+    for r in coded.withColumn("back", pieces.decode("ids")).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == model.encode(r.text) and r.back == r.text
+    assert docs.where("text IS NULL").select(F.length(pieces.encode("text"))).distinct().collect() == [(0,)]
+
+    codec, rng = pieces.PieceCodec(pieces.default_model()), random.Random(4)
+    odd = ["", " ", "  two  ", "é😀\x00\n\n ", " " * 100 + "b" * 3000, "theothenandering" * 300, "中の\t文" * 50]
+    odd += [" " * n + end for n in range(1, 50) for end in ("", "x", "\n")]
+    odd += ["".join(rng.choices("abcdethe in  \n\té😀中0", k=rng.randint(1, 90))) for _ in range(3000)]
+    for text, ids in zip(odd, codec.encode(odd)):
+        assert np.frombuffer(ids, "<u4").tolist() == model.encode(text), text
+        assert codec.decode(ids) == text
+    signs = ["▁ a▁", "▁▁"]  # the library would read these signs as spaces
+    assert [codec.decode(x) for x in codec.encode(signs)] == signs
+
+
+def test_pieces_equal_merging_pair_by_pair():
+    from sentencepiece import SentencePieceProcessor
+
+    model, codec, rng = SentencePieceProcessor(model_file=pieces.default_model()), pieces.PieceCodec(pieces.default_model()), random.Random(6)
+    words = ["".join(rng.choices("aeinrst", k=rng.randint(1, 30))) for _ in range(300)]
+    for word, ids in zip(words, codec.encode(words)):
+        parts = ["▁", *word]
+        while True:
+            joined = [(model.get_score(i), -at) for at, i in enumerate(map(model.piece_to_id, map("".join, zip(parts, parts[1:])))) if i]
+            if not joined:
+                break
+            at = -max(joined)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        assert [model.id_to_piece(i) for i in np.frombuffer(ids, "<u4").tolist()] == parts
+        assert codec.search("▁" + word) == np.frombuffer(ids, "<u4").tolist()
+
+
+def test_a_long_word_commits_ids_before_its_end(monkeypatch):
+    codec, windows = pieces.PieceCodec(pieces.default_model()), []
+    meeting = codec._meeting
+    monkeypatch.setattr(codec, "_meeting", lambda last, here: windows.append(len(last)) or meeting(last, here))
+    codec.search("▁" + "theothenandering" * 500)
+    assert len(windows) > 50 and max(windows) <= 10 * codec.longest
 
 
 def test_credentials(spark):
