@@ -129,7 +129,7 @@ class PieceCodec:
         """
         out: list[int] = []
         base, last = 0, [FREE]  # the last piece before each boundary from base on
-        room, starts, pairs = [OPEN] * 4 * self.longest, self._starts, self._pairs
+        starts, pairs = self._starts, self._pairs
         for at in range(len(text)):
             here = at - base
             if here + self.longest >= len(last):
@@ -138,7 +138,7 @@ class PieceCodec:
                     out += self._path(text, last, base, certain)
                     last, base = last[certain:], base + certain
                     here = at - base
-                last += room
+                last += [OPEN] * max(4 * self.longest, len(last))  # doubled while the paths don't meet
             before = last[here]
             for end in range(at + 1, len(text) + 1):
                 piece = starts.get(text[at:end])
