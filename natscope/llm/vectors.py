@@ -62,7 +62,8 @@ def search_blocks(shards: DataFrame, queries: DataFrame, search: Callable, k: in
     shards = stored(shards.withColumn("shard", F.spark_partition_id()), "shards")
     last = shards.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0]
     asked = blocks(queries, query_rows).select(*(F.col(c).alias("query_" + c) for c in ("ids", "width", "vectors")))
-    pairs = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(shards, "shard")
+    # The hint keeps Spark from sending the copies of the queries through the driver: it expects one copy, not one per shard.
+    pairs = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last)))).hint("merge").join(shards, "shard")
 
     def look(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -79,3 +79,11 @@ def test_few_or_no_rows(table, search):
     assert len(search(few, few, 5).collect()) == 6
     none = table.where("vec_id < 0")
     assert search(none, none, 5).count() == 0
+
+
+def test_copies_of_the_queries_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(i, [i / 10, 1.0]) for i in range(20)], "vec_id long, embedding array<double>")
+    found = exact_top_k(rows, rows.where("vec_id < 5"), 2)
+    assert [(r.query_id, r.vec_id) for r in found.where("rank = 1").orderBy("query_id").collect()][1:] == [(i, 19) for i in range(1, 5)]
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
