@@ -263,7 +263,7 @@ def ranked(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_
     def rows(df: DataFrame, name: str, text: str) -> DataFrame:
         return df.where(F.col(name).isNotNull()).select(F.col(name).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
 
-    shards = stored(rows(docs, id_col, text_col).mapInPandas(_index, INDEX), "word-index")
+    shards = stored(rows(docs, id_col, text_col).mapInPandas(_index, INDEX), "word-index", large_rows=True)
     count, total = shards.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("docs", "length"))).first()
     asked = (rows(queries, query_id_col, query_text_col).mapInPandas(_query_terms, "query_id long, term long, times long")
              .groupBy("query_id", "term").agg(F.sum("times").alias("times")))

@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from natscope.session import work_dir
 
+LARGE_ROWS = 4  # of a row group, where each may have some MB
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+
+def stored(df: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to a fresh Parquet folder under ``spark.checkpoint.dir`` and read it back.
 
     This cuts the lineage: later stages, and tasks repeated after an executor was
-    lost, read the files instead of computing the rows again.
+    lost, read the files instead of computing the rows again. With ``large_rows``, a
+    task that writes or reads them holds a few at a time, not a hundred or more.
     """
     path = work_dir(df.sparkSession, purpose) + "/rows"
-    df.write.parquet(path)
+    (df.write.option("parquet.block.row.count.limit", LARGE_ROWS) if large_rows else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
