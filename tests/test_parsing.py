@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from natscope.operators import parsing
 
@@ -155,3 +156,18 @@ def test_parse_splits_translated_and_plain_lines(spark):
     assert nat[0].syslog_ts == "Jun  5 10:20:30"
     assert [r.value for r in flat] == [plain] and not flat[0].has_nat
     assert flat[0].nat_ip_pub is None and flat[0].nat_port_pub is None
+
+
+def test_regular_lines_take_the_quick_pattern_to_the_same_fields(spark):
+    # Invented lines: the first is regular, the others differ from it in one part.
+    line = ("Jan  5 10:00:01 bng fw: in:vlan7 out:sfp1, proto tcp (SYN), 100.64.1.2:50->8.9.9.9:443, "
+            "NAT (100.64.1.2:50->203.0.113.7:1066)->8.9.9.9:443, len 60")
+    others = [line.replace("vlan7", "vlan 7"), line.replace("in:vlan7", "in: in:vlan7"), line.replace("tcp", "tcpé"),
+              line.replace("(SYN)", "(1.2)"), line.replace(" NAT", " NATO NAT"), "x " + line, line.replace(", len", "\nlen")]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate([line, *others])], "id int, value string")
+    fields = [F.regexp_extract("value", parsing.NAT_FLOW_PATTERN, i) for i in range(1, 11)]
+    expected = {r.id: list(r)[1:] for r in rows.select("id", *fields).collect()}
+    got = {r.id: [r[c] for c in parsing.PARSED_COLUMNS] for r in parsing.parse_fields(rows).collect()}
+    assert got == expected and all(v[0] for v in got.values())
+    quick = {r.id for r in rows.where(F.col("value").rlike("^" + parsing._REGULAR_NAT)).collect()}
+    assert quick == {0, 7}
