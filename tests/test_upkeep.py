@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from natscope.operators.orders import time_margins
+from natscope.operators.bulk import match_requests
+from natscope.operators.orders import court_orders, joined_windows, time_margins
 from natscope.plans.upkeep import expire_unless_held, lost_flows, repair_store
 from natscope.schemas import FLOW_SCHEMA
 from natscope.sources.store import FlowStore
@@ -45,6 +46,16 @@ def test_expired_flows_stay_while_an_order_asks_for_them(spark, tmp_path):
         assert stored() == (before if left is None else local(left))
 
 
+def test_orders_for_the_same_flows_find_them_once(spark):
+    windows = [(0, 10), (0, 3), (2, 5), (10, 20), (21, 30), (25, 26), (25, 40)]
+    orders = [order(i, 5, *w) for i, w in enumerate(windows)] + [order(10 + i, 5, *w, port=None) for i, w in enumerate(windows)]
+    joined = joined_windows(court_orders(spark.createDataFrame(orders, REQUEST)))
+    spans = joined.selectExpr("f_public_port", "minute(start_ts) * 60 + second(start_ts)", "minute(end_ts) * 60 + second(end_ts)").collect()
+    assert Counter(map(tuple, spans)) == Counter((port, *span) for port in (2000, None) for span in ((0, 20), (21, 40)))
+    flows = spark.createDataFrame([flow(5, s, 1) for s in range(50)], FLOW_SCHEMA)
+    assert match_requests(flows, joined).count() == 2 * 41
+
+
 def test_repair_puts_back_missing_copies_only(spark, tmp_path):
     lines = [LINE.format(5, "10:00:00", 2000)] * 3 + [LINE.format(5, "10:00:01", 2000), LINE.format(6, "10:00:00", 2000), "no flow"]
     raw = spark.createDataFrame([(v, "f", dt.datetime(2026, 1, 6, 11, tzinfo=UTC)) for v in lines], "value string, landing_file string, landed_at timestamp")
