@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +23,36 @@ from natscope.sources.landing import read_landing
 from natscope.sources.store import file_system, stable_copy
 
 SIZE = 3
+LINES_AT_ONCE = 5_000
+
+
+def _count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The texts of each batch of lines, with the number of lines that hold them, by file.
+
+    A text is handled as one number made of its three code points.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), LINES_AT_ONCE):
+            lines = batch.iloc[start : start + LINES_AT_ONCE]
+            file, names = pd.factorize(lines["landing_file"], use_na_sentinel=False)
+            points = np.frombuffer("".join(lines["value"]).encode("utf-32-le"), dtype="<u4").astype("int64")
+            line = np.repeat(np.arange(len(lines)), lines["value"].str.len())
+            whole = line[: 1 - SIZE] == line[SIZE - 1 :]
+            text, codes = pd.factorize((points[:-2] << 42 | points[1:-1] << 21 | points[2:])[whole])
+            held = pd.unique(line[: 1 - SIZE][whole] * len(codes) + text)  # once for each line and text
+            pair, pairs = pd.factorize(file[held // len(codes)] * len(codes) + held % len(codes))
+            points = np.stack([codes >> 42, codes >> 21 & 0x1FFFFF, codes & 0x1FFFFF], axis=1).astype("<u4")
+            joined = points.tobytes().decode("utf-32-le")
+            texts = np.array([joined[i : i + SIZE] for i in range(0, len(joined), SIZE)], dtype=object)
+            yield pd.DataFrame({"text": texts[pairs % len(codes)], "landing_file": names.take(pairs // len(codes)),
+                                "lines": np.bincount(pair)})
 
 
 def line_texts(raw: DataFrame) -> DataFrame:
     """``text, landing_file, lines``: in how many lines of a file each text of three characters occurs."""
-    lines = raw_log_scan(raw).select("landing_file", F.split("value", "").alias("chars")).where(F.size("chars") >= SIZE)
-    starts = F.sequence(F.lit(0), F.size("chars") - SIZE)
-    texts = F.transform(starts, lambda i: F.concat(*(F.get("chars", i + k) for k in range(SIZE))))
-    return lines.select("landing_file", F.explode(F.array_distinct(texts)).alias("text")).groupBy("text", "landing_file").agg(
-        F.count(F.lit(1)).alias("lines"))
+    lines = raw_log_scan(raw).select("landing_file", "value").where(F.length("value") >= SIZE)
+    counts = lines.mapInPandas(_count_texts, "text string, landing_file string, lines long")
+    return counts.groupBy("text", "landing_file").agg(F.sum("lines").alias("lines"))
 
 
 def required_texts(pattern: str) -> set[str]:
