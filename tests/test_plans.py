@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from natscope.operators.parsing import parse_fields, with_flow_columns
 from natscope.plans import ingest_jobs, model_jobs, report_jobs, search_jobs
+from natscope.plans.defaults import Tables
 from tests.conftest import data_root
 
 
@@ -38,3 +40,14 @@ def test_no_python_and_no_nested_loop_join(spark):
         plan = plan_of(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan, job.__name__
+
+
+def test_typing_of_parsed_lines_is_compiled(spark, tmp_path):
+    """Java interprets methods of more than 8,000 bytes for good."""
+    lines = Tables(spark, folder()).raw_lines
+    parse_fields(lines).write.parquet(str(tmp_path / "parsed"))
+    plan = with_flow_columns(spark.read.parquet(str(tmp_path / "parsed")))._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    assert stages.size() > 0
+    assert all(0 < stages.apply(i)._3().maxMethodCodeSize() <= 8000 for i in range(stages.size()))
