@@ -165,3 +165,10 @@ def test_reasons_of_refused_requests(spark):
                                      "private_ip string, private_port int, public_port int, dest_port int")
     found = {r.request_id: r.reason for r in normalise_requests(requests).where("reason IS NOT NULL").collect()}
     assert found == {1: "reversed window", 3: "malformed address", 5: "reversed window"}
+
+
+def test_bulk_search_leaves_out_flows_that_no_request_asks_for(spark):
+    probes = spark.sql("SELECT DATE'2026-01-05' AS event_day, id AS key FROM range(1000)")
+    asked = spark.sql("SELECT DATE'2026-01-05' AS r_event_day, explode(array(5L, 7L, -9L, NULL)) AS r_key")
+    kept = {r.key for r in bulk._asked_for(probes, asked).collect()}
+    assert {5, 7} <= kept and len(kept) < 20
