@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from natscope.plans.ingest import IngestTargets, ingest_landing
+from natscope.sources.landing import read_landing
 from natscope.sources.store import CounterStore, FlowStore
 
 # A made-up log line.
@@ -47,3 +48,19 @@ def test_an_interrupted_load_is_repeated_before_new_files(spark, tmp_path, monke
     assert len(ingest_landing(spark, str(folder), targets)) == 2
     assert sorted(r.ts.second for r in FlowStore(spark, targets.flows).read().collect()) == [0, 1]
     assert CounterStore(spark, targets.counters).totals().first().lines_inserted == 2
+
+
+def test_folders_are_listed_in_few_tasks(spark, tmp_path):
+    sc, folders = spark.sparkContext, 8 * spark.sparkContext.defaultParallelism + 40
+    for second in range(folders):
+        land(tmp_path / f"landing/{second}", second % 60)
+    sc.setJobGroup("listing", "list landed folders")
+    try:
+        lines = read_landing(spark, str(tmp_path / "landing"))
+        lines.inputFiles()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(status.getStageInfo(s).numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert lines.count() == folders
