@@ -7,6 +7,7 @@ documentation ranges and a base line varied one property at a time.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,3 +172,15 @@ def test_regular_lines_take_the_quick_pattern_to_the_same_fields(spark):
     assert got == expected and all(v[0] for v in got.values())
     quick = {r.id for r in rows.where(F.col("value").rlike("^" + parsing._REGULAR_NAT)).collect()}
     assert quick == {0, 7}
+
+
+@pytest.mark.parametrize("start, names", [
+    ("<134>Jan  5", "in:vlan1 out:wan"), ("Jan  5", "in:LAN CLIENTS out:ether1 WAN backup"), ("Jan  5", "login: in:LAN CLIENTS out:wan"),
+])
+def test_priorities_and_names_with_spaces_take_the_quick_pattern(start, names):
+    # A made-up log line.
+    line = (f"{start} 10:00:00 router firewall,info {names}, proto TCP (SYN), 100.64.0.1:1000->192.0.2.1:443, "
+            "NAT (100.64.0.1:1000->203.0.113.7:2000)->192.0.2.1:443, len 60")
+    quick = re.match(parsing._SPACED_NAT, line, re.ASCII)
+    grammar = re.search(parsing.NAT_FLOW_PATTERN.replace(r"\p{L}\p{N}_", r"\w"), line)
+    assert quick.groups() == grammar.groups()
