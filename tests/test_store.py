@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from natscope.sources.sinks import AuditTable, export_csv
-from natscope.sources.store import FlowStore, apply_retention
+from natscope.sources.store import FlowStore, QuarantineStore, apply_retention
 from natscope.sources.tables import read_table
 from natscope.operators.search import format_results
 from tests.conftest import data_root, rows_of
@@ -282,3 +282,14 @@ def test_sizes_of_days_add_up(spark, tmp_path):
         live[folder[-10:]] += sum(p.stat().st_size for p in (tmp_path / "store" / folder).glob("*.parquet"))
     assert found == live and len(found) > 5
     assert store.day_sizes(days[:2]).count() == 2 and store.day_sizes([dt.date(2030, 1, 1)]).count() == 0
+
+
+def test_quarantine_has_few_files_however_many_tasks_reject_lines(spark, tmp_path):
+    rejected = spark.range(0, 400, 1, 16).selectExpr(
+        "concat('junk ', id) AS value", "'a.log' AS landing_file",
+        "timestamp_seconds(1767600000 + id % 2 * 86400) AS landed_at", "'no match' AS reason")
+    store = QuarantineStore(spark, str(tmp_path / "quarantine"))
+    store.write_batch(rejected, "w-0")
+    store.write_batch(rejected, "w-0")
+    assert rows_of(store.read().select("value").collect()) == rows_of(rejected.select("value").collect())
+    assert len(glob.glob(f"{store.root}/*/*/*.parquet")) == 2
