@@ -12,6 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from natscope.functions.text import WHITESPACE, strip_long_text
 from natscope.operators import parsing
 
 BASE = (
@@ -114,6 +115,28 @@ def test_blank_lines_are_dropped_and_repeats_kept(spark):
     assert [r.outcome for r in out] == ["inserted", "inserted"]
 
 
+def test_long_texts_lose_the_same_white_space(spark):
+    texts = ["a b", "", "\u3000", *(f"{w}a{w}b{w}" for w in WHITESPACE), "a\u200b", "\u00e9 "]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select("t", strip_long_text(F.col("t")).alias("stripped"))
+    assert [r.stripped for r in rows.collect()] == [t.strip() for t in texts]
+
+
+def test_an_ingest_keeps_the_text_of_failed_lines_only(spark):
+    rows = [(v, "landing/test.log", AS_OF) for v in (BASE, "junk", "junk ->8.8.8.8:53")]
+    raw = spark.createDataFrame(rows, "value STRING, landing_file STRING, landed_at TIMESTAMP")
+    classified = parsing.classify(parsing.raw_log_scan(raw))
+    kept = parsing.without_settled_text(classified)
+    assert [(r.value, r.landing_file) for r in kept.collect()] == [(None, None), ("junk", "landing/test.log"), (None, None)]
+    for part in (parsing.accepted_flows, parsing.rejected_lines, parsing.ingest_counters):
+        assert part(kept).collect() == part(classified).collect()
+
+
+def test_lines_are_not_searched_for_each_word_of_the_grammar(spark):
+    raw = spark.createDataFrame([(BASE,)], "value STRING")
+    plan = parsing.parse_fields(parsing.raw_log_scan(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(_text" in plan and ", out:)" not in plan
+
+
 @pytest.mark.parametrize(
     "month_day, as_of, year",
     [
